@@ -2,9 +2,10 @@
 
 Modern trip rows and legacy CSV lines are harmonised into one table
 ``(ride_id, provider, period, start_time, stop_time, start_station_id,
-stop_station_id, duration_s)``. Copies of a ride (same ``ride_id``) collapse to one
-row; the aggregation behind ``dropDuplicates`` combines map-side, so a ride repeated
-many times never reaches one reducer whole.
+stop_station_id, duration_s)``. Copies of a ride (same ``ride_id``) are whole-row
+copies, so they collapse with ``distinct`` over the projected columns: a hash
+aggregation that combines map-side, so a ride repeated many times never reaches one
+reducer whole.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def modern_trips_raw(trip_records: DataFrame) -> DataFrame:
     return (trip_records
             .select("ride_id", "provider", "source_file", "started_at", "ended_at",
                     "start_station_id", "end_station_id")
-            .dropDuplicates(["ride_id"])
+            .distinct()
             .select("ride_id", "provider",
                     period_of_file(F.col("source_file")).alias("period"),
                     F.col("started_at").alias("start_time"),
@@ -56,8 +57,7 @@ def ingest_trips(trip_records: DataFrame, trip_file_lines: DataFrame) -> DataFra
 
 def late_trip_rows(trip_records: DataFrame) -> DataFrame:
     """Per provider and file period: rows, and rows that started in an earlier month."""
-    rides = (trip_records.select("ride_id", "provider", "source_file", "started_at")
-             .dropDuplicates(["ride_id"]))
+    rides = trip_records.select("ride_id", "provider", "source_file", "started_at").distinct()
     fp = period_of_file(F.col("source_file"))
     sp = F.date_format(F.col("started_at"), "yyyyMM")
     return (rides.groupBy("provider", fp.alias("file_period"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from velotide.functions.ids import period_of_file, provider_of_file
 from velotide.profiles import LEGACY_COLUMNS
 
-_FIELD = r'("([^"]|"")*"|[^,"]*)'
-FIFTEEN_FIELDS = rf"^{_FIELD}(,{_FIELD}){{{len(LEGACY_COLUMNS) - 1}}}$"
+# One CSV field: quoted (with "" escapes) or bare; possessive so lines never backtrack.
+_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
+FIFTEEN_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{{len(LEGACY_COLUMNS) - 1}}}+$"
 _CSV_SCHEMA = ", ".join(f"f{i} STRING" for i in range(len(LEGACY_COLUMNS)))
 
 
