@@ -30,10 +30,17 @@ LEGACY_HEADER = ",".join(f'"{c}"' for c in LEGACY_COLUMNS)
 
 
 def read_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """A Parquet table or folder as a stream, with the schema of its current files."""
+    """A Parquet table or folder as a stream, with the schema of its current files.
+
+    A file stream watches a folder; a table stored as a single file is streamed from
+    its folder with a filter on its file name.
+    """
     schema = spark.read.parquet(source).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(source))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if os.path.isfile(source):
+        folder, name = os.path.split(source)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source)
 
 
 def _folders(out: str) -> dict[str, str]:
