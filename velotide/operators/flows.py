@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions import timegrid as tg
@@ -44,9 +44,15 @@ def select_trips(trips: DataFrame, stations: DataFrame, start: datetime = FLOW_S
 def with_bins(trips: DataFrame, start: datetime = FLOW_START,
               width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
     """Add ``start_index``, ``spills`` and ``arrival_index``."""
+    return with_bins_from(trips, tg.ntz(start), width_s)
+
+
+def with_bins_from(trips: DataFrame, origin: Column,
+                   width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
+    """``with_bins`` with a per-row origin, for datasets whose variants start apart."""
     w_us = width_s * tg.MICROS
-    s_us = tg.micros_since(start, F.col("start_time"))
-    e_us = tg.micros_since(start, F.col("stop_time"))
+    s_us = F.timestamp_diff("MICROSECOND", origin, F.col("start_time"))
+    e_us = F.timestamp_diff("MICROSECOND", origin, F.col("stop_time"))
     start_index = F.floor(s_us / F.lit(w_us)).cast("long")
     return (trips.withColumn("start_index", start_index)
             .withColumn("spills", e_us > (F.col("start_index") + 1) * F.lit(w_us))
@@ -118,3 +124,27 @@ def station_map(bins: DataFrame, od: DataFrame,
     return (bins.join(ended, [*group_cols, "index", "station_id"], "left")
             .groupBy(*group_cols, "index")
             .agg(F.map_from_entries(F.collect_list(entry)).alias("stations")))
+
+
+def select_variant_trips(trips: DataFrame, selections: DataFrame, ranges: list[tuple[str, datetime, datetime]],
+                         min_seconds: int = MIN_TRIP_SECONDS) -> DataFrame:
+    """Trips of every dataset variant, tagged with the variant and its origin ``t0``.
+
+    ``selections`` holds (provider, n, station_key): the stations of each subset size.
+    ``ranges`` names the time ranges ``(split, start, end)``; a trip belongs to a range
+    when it starts at or after its start and stops before its end, so one crossing a
+    cut is in neither. The ranges are a literal array filtered per trip (no join),
+    and the selection, a small dimension, is joined on the start station and then
+    semi-joined on the stop station, both broadcast.
+    """
+    splits = F.array(*[F.struct(F.lit(name).alias("split"), tg.ntz(a).alias("t0"),
+                                tg.ntz(b).alias("t_max")) for name, a, b in ranges])
+    inside = F.filter(splits, lambda r: (F.col("start_time") >= r["t0"])
+                      & (F.col("stop_time") < r["t_max"]))
+    ranged = (trips.where(F.col("duration_s") >= min_seconds)
+              .select("*", F.explode(inside).alias("_r"))
+              .select("*", "_r.split", "_r.t0").drop("_r"))
+    start_sel = selections.select("provider", "n", F.col("station_key").alias("start_station_id"))
+    stop_sel = selections.select("provider", "n", F.col("station_key").alias("stop_station_id"))
+    return (ranged.join(F.broadcast(start_sel), ["provider", "start_station_id"])
+            .join(F.broadcast(stop_sel), ["provider", "n", "stop_station_id"], "left_semi"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from velotide.functions import timegrid as tg
 from velotide.operators import flows as fl
 from velotide.plans import inputs
-from velotide.profiles import FLOW_BIN_SECONDS, FLOW_END, FLOW_START
+from velotide.plans import stations
+from velotide.profiles import FLOW_BIN_SECONDS, FLOW_END, FLOW_SPLITS, FLOW_START
 
 
 def binned_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -41,3 +42,27 @@ def flow_frames(spark: SparkSession, base: str) -> DataFrame:
     bins = fl.station_bins(binned_trips(spark, base))
     n = tg.n_bins(FLOW_START, FLOW_END, FLOW_BIN_SECONDS)
     return fl.frames(cat, bins, n)
+
+
+FAMILY_KEYS = ("provider", "n", "split")
+
+
+def flow_dataset_family(spark: SparkSession, base: str) -> DataFrame:
+    """Flow station bins for every provider, subset size (10, 20, 40 nearest stations)
+    and named range (training, evaluation); indexes restart at 0 in each variant.
+
+    All variants run in one plan: each trip is tagged with the variants it belongs to
+    and the usual flow aggregation groups by the variant columns as well.
+    """
+    selections = stations.nearest_stations(spark, base).select("provider", "n", "station_key")
+    ranges = [(s.name, s.start, s.end) for s in FLOW_SPLITS]
+    tagged = fl.select_variant_trips(inputs.trips(spark, base), selections, ranges)
+    binned = fl.with_bins_from(tagged, F.col("t0"))
+    return fl.station_bins(binned, FAMILY_KEYS).select(
+        *FAMILY_KEYS, "index", "station_id", "in_interval", "out_interval")
+
+
+def write_flow_family(family: DataFrame, out: str) -> None:
+    """Write each variant under its own provider, size and split folder."""
+    (family.repartition(*FAMILY_KEYS).write.mode("overwrite")
+     .partitionBy(*FAMILY_KEYS).parquet(out))

@@ -4,7 +4,7 @@ Bins are found by a range join against an explicit spine of bin edges, where the
 queries use integer bin arithmetic, so the two routes check each other.
 """
 
-from velotide.plans.stations_sql import FEED_CATALOGUE_CTE
+from velotide.plans.stations_sql import FEED_CATALOGUE_CTE, FEED_DISTANCES_CTE, NEAREST_CTE
 from velotide.plans.trips_sql import PARSED_TRIPS_CTE
 
 # The flow span: 10-minute bins from 2022-01-01 up to 2023-01-01 (52,560 bins).
@@ -87,3 +87,32 @@ SELECT c.provider, c.station_key, c.name, c.capacity, c.lon, c.lat,
        '{{"type":"Point","coordinates":[' || CAST(c.lon AS VARCHAR) || ','
          || CAST(c.lat AS VARCHAR) || ']}}' AS geometry
 FROM feed_catalogue c JOIN used u ON u.provider = c.provider AND u.station_id = c.station_key"""
+
+FLOW_DATASET_FAMILY_SQL = f"""
+WITH {PARSED_TRIPS_CTE}, {FEED_CATALOGUE_CTE}, {FEED_DISTANCES_CTE}, {NEAREST_CTE},
+family_ranges AS (
+  SELECT * FROM (VALUES ('train', TIMESTAMP '2022-01-01', TIMESTAMP '2022-06-03'),
+                        ('eval', TIMESTAMP '2022-06-03', TIMESTAMP '2022-07-04')) t(split, t0, t_max)
+),
+fam AS (
+  SELECT t.*, r.split, r.t0, s.n,
+         (epoch_us(t.start_time) - epoch_us(r.t0)) // 600000000 AS si,
+         (epoch_us(t.stop_time) - epoch_us(r.t0)) // 600000000 AS ei
+  FROM ingested_trips t
+  JOIN family_ranges r ON t.start_time >= r.t0 AND t.stop_time < r.t_max
+  JOIN nearest s ON s.provider = t.provider AND s.station_key = t.start_station_id
+  JOIN nearest e ON e.provider = t.provider AND e.station_key = t.stop_station_id AND e.n = s.n
+  WHERE t.duration_s >= 60
+),
+fam_binned AS (
+  SELECT *, stop_time > t0 + INTERVAL 10 MINUTE * (si + 1) AS spills FROM fam
+),
+fam_contrib AS (
+  SELECT provider, n, split, CASE WHEN spills THEN ei ELSE si END AS idx,
+         stop_station_id AS station_id, 1 AS arr, 0 AS dep FROM fam_binned
+  UNION ALL
+  SELECT provider, n, split, si, start_station_id, 0, 1 FROM fam_binned WHERE spills
+)
+SELECT provider, n, split, CAST(idx AS BIGINT) AS "index", station_id,
+       CAST(sum(arr) AS BIGINT) AS in_interval, CAST(sum(dep) AS BIGINT) AS out_interval
+FROM fam_contrib GROUP BY provider, n, split, idx, station_id"""
