@@ -108,3 +108,22 @@ def identifier_audit(trip_records: DataFrame, trip_file_lines: DataFrame,
 
 
 
+
+
+def active_stations_per_day(trips: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per provider and day: approximate distinct active stations and exact trip starts.
+
+    A station is active on a day when a trip starts there (by start day) or ends there
+    (by stop day). Each trip emits its two (day, station) events; the distinct count
+    is a HyperLogLog++ sketch (``approx_count_distinct``), which merges map-side, so
+    neither a hot station nor a hot day gathers its rows in one task. ``rsd`` is the
+    sketch's relative standard deviation.
+    """
+    start = F.struct(F.to_date("start_time").alias("day"),
+                     F.col("start_station_id").alias("station"), F.lit(1).alias("starts"))
+    stop = F.struct(F.to_date("stop_time").alias("day"),
+                    F.col("stop_station_id").alias("station"), F.lit(0).alias("starts"))
+    events = trips.select("provider", F.inline(F.array(start, stop)))
+    return (events.groupBy("provider", "day")
+            .agg(F.approx_count_distinct("station", rsd).alias("n_active"),
+                 F.sum("starts").cast("long").alias("n_trips")))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from velotide.operators import trips as tr
 from velotide.plans import inputs
 from velotide.sources.legacy_lines import legacy_rejects
+from velotide.session import run_folder
+from velotide.sinks.rechunk import rechunk_trip_records
 from velotide.sources.tables import read_table
 
 
@@ -35,3 +37,16 @@ def identifier_audit(spark: SparkSession, base: str) -> DataFrame:
     return tr.identifier_audit(read_table(spark, base, "trip_records"),
                                read_table(spark, base, "trip_file_lines"),
                                inputs.feed_catalogue(spark, base))
+
+
+def approx_active_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct stations with a trip start or end, per provider and day."""
+    return tr.active_stations_per_day(inputs.trips(spark, base))
+
+
+def rechunk_trip_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every trip source file rewritten as CSV chunks of at most 10,000 rows per
+    provider and month, in a new folder under the shared checkpoint root; returns the
+    rows and chunks written per provider and period."""
+    out = run_folder(spark, "rechunk_trip_files")
+    return rechunk_trip_records(spark, read_table(spark, base, "trip_records"), out)
