@@ -191,21 +191,30 @@ def code_centroids(areas: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def sweep_order(assignment: DataFrame, centroids: DataFrame, stations: DataFrame) -> DataFrame:
-    """Stations ordered area by area outward from the southernmost centroid."""
+    """Stations ordered area by area outward from the southernmost centroid.
+
+    Only the table of postal codes (one row per code) is ordered as a whole: it gives
+    each code its rank and the number of stations before it. Stations are numbered
+    within their own code, so the station ordering is spread over the codes.
+    """
     every = Window.partitionBy()
     southmost = F.min(F.struct("centroid_lat", "postal_code", "centroid_lon")).over(every)
-    ranked = (centroids.withColumn("_s", southmost)
-              .withColumn("_sx", F.col("_s.centroid_lon")).withColumn("_sy", F.col("_s.centroid_lat")))
-    ranked = ranked.withColumn("_d", F.sqrt(F.pow(F.col("centroid_lon") - F.col("_sx"), 2)
-                                            + F.pow(F.col("centroid_lat") - F.col("_sy"), 2)))
-    ranked = ranked.withColumn("area_rank", F.row_number().over(
-        Window.orderBy("_d", "postal_code")))
-    j = (assignment.select("station_key", "postal_code")
-         .join(stations.select("station_key", "lon", "lat"), "station_key")
-         .join(ranked.select("postal_code", "area_rank", "centroid_lon", "centroid_lat"),
-               "postal_code"))
+    d = F.sqrt(F.pow(F.col("centroid_lon") - F.col("_s.centroid_lon"), 2)
+               + F.pow(F.col("centroid_lat") - F.col("_s.centroid_lat"), 2))
+    located = (assignment.select("station_key", "postal_code")
+               .join(stations.select("station_key", "lon", "lat"), "station_key"))
+    sizes = located.groupBy("postal_code").agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.orderBy("_d", "postal_code")
+    ranked = (centroids.withColumn("_s", southmost).withColumn("_d", d)
+              .join(sizes, "postal_code")
+              .withColumn("area_rank", F.row_number().over(order))
+              .withColumn("_before", F.coalesce(
+                  F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select("postal_code", "area_rank", "_before", "centroid_lon", "centroid_lat"))
+    j = located.join(ranked, "postal_code")
     j = j.withColumn("_sd", F.sqrt(F.pow(F.col("lon") - F.col("centroid_lon"), 2)
                                    + F.pow(F.col("lat") - F.col("centroid_lat"), 2)))
+    within = Window.partitionBy("postal_code").orderBy("_sd", "station_key")
     return j.select("station_key", "postal_code", F.col("area_rank").cast("int"),
-                    F.row_number().over(Window.orderBy("area_rank", "_sd", "station_key"))
-                    .cast("int").alias("position"))
+                    (F.col("_before") + F.row_number().over(within)).cast("int")
+                    .alias("position"))
