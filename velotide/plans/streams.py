@@ -4,8 +4,6 @@ the shared checkpoint root."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ def streaming_trip_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "streaming_trip_ingest")
     jobs.await_all(jobs.start_trip_ingest(spark, table_path(base, "trip_records"),
                                           table_path(base, "trip_file_lines"), out))
-    return spark.read.parquet(os.path.join(out, "table")).select(
+    return jobs.trip_result(spark, out).select(
         "ride_id", "provider", "period", "start_time", "stop_time", "start_station_id",
         "stop_station_id", "duration_s")
 
@@ -29,7 +27,7 @@ def streaming_snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Dock readings appended to the snapshot table as they arrive."""
     out = run_folder(spark, "streaming_snapshot_ingest")
     jobs.await_all(jobs.start_snapshot_ingest(spark, table_path(base, "dock_readings"), out))
-    return spark.read.parquet(os.path.join(out, "table")).select(
+    return jobs.snapshot_result(spark, out).select(
         "city", "station_id", "ts", "capacity", "bikes", "ebikes", "empty_slots", "source_order")
 
 

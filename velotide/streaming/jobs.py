@@ -88,6 +88,28 @@ def start_trip_ingest(spark: SparkSession, records: str, lines: str, out: str) -
     return [q1, q2]
 
 
+# Tables written by the ingest jobs, read back with partition values kept as text.
+TRIP_TABLE_SCHEMA = ("ride_id string, start_time timestamp_ntz, stop_time timestamp_ntz, "
+                     "start_station_id string, stop_station_id string, duration_s bigint, "
+                     "provider string, period string")
+REJECT_TABLE_SCHEMA = "line_id bigint, file_name string, line_no int, reason string"
+SNAPSHOT_TABLE_SCHEMA = ("station_id string, ts timestamp_ntz, capacity int, bikes int, "
+                         "ebikes int, empty_slots int, source_order bigint, city string, "
+                         "month string")
+
+
+def trip_result(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(_folders(out)["table"])
+
+
+def reject_result(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(REJECT_TABLE_SCHEMA).parquet(_folders(out)["rejects"])
+
+
+def snapshot_result(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(_folders(out)["table"]).drop("month")
+
+
 def start_snapshot_ingest(spark: SparkSession, readings: str, out: str) -> list[StreamingQuery]:
     """Snapshots appended to ``out/table`` partitioned by city and month."""
     f = _folders(out)
