@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotide.functions import timegrid as tg
 from velotide.functions.geo import point_geometry, point_geometry_json
+from velotide.operators.flows import STATION_ENTRY_TYPE
 
 FEATURE_PROPERTIES = ("station_key", "name", "capacity", "region_id", "short_name",
                       "legacy_id", "external_id")
@@ -49,19 +51,21 @@ def node_rows(catalogue: DataFrame, neighbours: DataFrame, zones: DataFrame,
             .select(group, key, *fields, "neighbours", "zone_id", "bikes_percentage"))
 
 
-def flow_documents(frames: DataFrame, weather: DataFrame, station_maps: DataFrame) -> DataFrame:
-    """One nested record per provider and bin: date, count, weather and station map."""
-    empty = F.create_map().cast(
-        "map<string,struct<started:struct<in_interval:bigint,out_interval:bigint>,"
-        "ended:map<string,bigint>>>")
+def flow_documents(spine: DataFrame, weather: DataFrame, bin_docs: DataFrame,
+                   start, width_s: int) -> DataFrame:
+    """One nested record per provider and bin of ``spine``: date, active stations,
+    weather and the station map (empty for idle bins)."""
+    empty = F.create_map().cast(f"map<string,{STATION_ENTRY_TYPE}>")
     wx = weather.select("provider", "index",
                         F.when(F.col("condition").isNull() & F.col("temperature").isNull()
                                & F.col("wind_speed").isNull() & ~F.col("matched"),
                                F.lit(None).cast(WEATHER_TYPE))
                         .otherwise(F.struct("condition", "temperature", "wind_speed"))
                         .alias("weather"))
-    return (frames.join(wx, ["provider", "index"], "left")
-            .join(station_maps, ["provider", "index"], "left")
-            .select("provider", "index", "date", "n_stations",
+    return (spine.join(bin_docs, ["provider", "index"], "left")
+            .join(wx, ["provider", "index"], "left")
+            .select("provider", "index",
+                    tg.iso_label(tg.bin_start(start, width_s, F.col("index"))).alias("date"),
+                    F.coalesce(F.col("n_stations"), F.lit(0)).cast("long").alias("n_stations"),
                     F.col("weather").cast(WEATHER_TYPE).alias("weather"),
                     F.coalesce(F.col("stations"), empty).alias("stations")))

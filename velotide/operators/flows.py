@@ -72,7 +72,10 @@ def station_bins(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",))
     """Arrivals and spilling departures per (group, bin, station), positive rows only.
 
     Each trip emits one arrival contribution and, when it spills, one departure
-    contribution; one aggregation sums both.
+    contribution; one aggregation sums both. Contributions are partitioned by
+    (group, bin), so per-bin summaries downstream (frames) need no further shuffle;
+    a 10-minute bin is bounded by time, so even a very hot station is spread over
+    its bins.
     """
     arrival = F.struct(F.col("arrival_index").alias("index"),
                        F.col("stop_station_id").alias("station_id"),
@@ -82,6 +85,7 @@ def station_bins(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",))
                          F.lit(0).alias("i"), F.lit(1).alias("o"))
     contrib = F.when(F.col("spills"), F.array(arrival, departure)).otherwise(F.array(arrival))
     return (binned.select(*group_cols, F.inline(contrib))
+            .repartition(*group_cols, "index")
             .groupBy(*group_cols, "index", "station_id")
             .agg(F.sum("i").cast("long").alias("in_interval"),
                  F.sum("o").cast("long").alias("out_interval")))
@@ -110,22 +114,6 @@ def frames(keys: DataFrame, bins: DataFrame, n: int, start: datetime = FLOW_STAR
                     F.coalesce(F.col("n_stations"), F.lit(0)).cast("long").alias("n_stations")))
 
 
-def station_map(bins: DataFrame, od: DataFrame,
-                group_cols: tuple[str, ...] = ("provider",)) -> DataFrame:
-    """Per (group, index): map station -> {started: {in, out}, ended: {origin: n}}."""
-    ended = (od.groupBy(*group_cols, "index", F.col("stop_station_id").alias("station_id"))
-             .agg(F.map_from_entries(F.collect_list(F.struct("start_station_id", "n_bikes")))
-                  .alias("ended")))
-    empty = F.create_map().cast("map<string,bigint>")
-    entry = F.struct(
-        F.col("station_id"),
-        F.struct(F.struct("in_interval", "out_interval").alias("started"),
-                 F.coalesce(F.col("ended"), empty).alias("ended")))
-    return (bins.join(ended, [*group_cols, "index", "station_id"], "left")
-            .groupBy(*group_cols, "index")
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("stations")))
-
-
 def select_variant_trips(trips: DataFrame, selections: DataFrame, ranges: list[tuple[str, datetime, datetime]],
                          min_seconds: int = MIN_TRIP_SECONDS) -> DataFrame:
     """Trips of every dataset variant, tagged with the variant and its origin ``t0``.
@@ -148,3 +136,44 @@ def select_variant_trips(trips: DataFrame, selections: DataFrame, ranges: list[t
     stop_sel = selections.select("provider", "n", F.col("station_key").alias("stop_station_id"))
     return (ranged.join(F.broadcast(start_sel), ["provider", "start_station_id"])
             .join(F.broadcast(stop_sel), ["provider", "n", "stop_station_id"], "left_semi"))
+
+
+STATION_ENTRY_TYPE = ("struct<started:struct<in_interval:bigint,out_interval:bigint>,"
+                      "ended:map<string,bigint>>")
+
+
+def bin_documents(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",)) -> DataFrame:
+    """Per (group, index): the number of active stations and the station map
+    ``station -> {started: {in_interval, out_interval}, ended: {origin: n_bikes}}``.
+
+    Each trip emits an arrival (at its destination, with its origin) and, when it
+    spills, a departure (at its origin). The contributions are shuffled once, by
+    (group, bin); the per-origin, per-station and per-bin aggregations then all run
+    on that partitioning without another exchange. A 10-minute bin holds the trips of
+    ten minutes, so no partition grows with the length of the history.
+    """
+    arrival = F.struct(F.col("arrival_index").alias("index"),
+                       F.col("stop_station_id").alias("station_id"),
+                       F.col("start_station_id").alias("origin"),
+                       F.lit(1).alias("a"), F.lit(0).alias("d"))
+    departure = F.struct(F.col("start_index").alias("index"),
+                         F.col("start_station_id").alias("station_id"),
+                         F.lit(None).cast("string").alias("origin"),
+                         F.lit(0).alias("a"), F.lit(1).alias("d"))
+    contrib = F.when(F.col("spills"), F.array(arrival, departure)).otherwise(F.array(arrival))
+    per_origin = (binned.select(*group_cols, F.inline(contrib))
+                  .repartition(*group_cols, "index")
+                  .groupBy(*group_cols, "index", "station_id", "origin")
+                  .agg(F.sum("a").cast("long").alias("n_arr"),
+                       F.sum("d").cast("long").alias("n_dep")))
+    origins = F.filter(F.collect_list(F.struct("origin", "n_arr")),
+                       lambda e: e["origin"].isNotNull())
+    per_station = (per_origin.groupBy(*group_cols, "index", "station_id")
+                   .agg(F.sum("n_arr").alias("in_interval"), F.sum("n_dep").alias("out_interval"),
+                        F.map_from_entries(origins).alias("ended")))
+    entry = F.struct(F.col("station_id"),
+                     F.struct(F.struct("in_interval", "out_interval").alias("started"),
+                              F.col("ended")).cast(STATION_ENTRY_TYPE))
+    return (per_station.groupBy(*group_cols, "index")
+            .agg(F.count(F.lit(1)).alias("n_stations"),
+                 F.map_from_entries(F.collect_list(entry)).alias("stations")))

@@ -15,14 +15,19 @@ unsearched edge lies farther away.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.session import ensure_checkpoint_dir
+from velotide.session import run_folder
+
 
 CELL_DEGREES = 0.01
 ON_EDGE_EPS = 1e-12
-MAX_SEARCH_ROUNDS = 24
+MAX_SEARCH_ROUNDS = 16
+# Factor by which the search cell widens from one round to the next.
+GROWTH = 4
 
 _POLY = "array<array<array<double>>>"
 _MULTI = "array<array<array<array<double>>>>"
@@ -103,18 +108,22 @@ def nearest_areas(points: DataFrame, edges: DataFrame, cell: float = CELL_DEGREE
                   max_rounds: int = MAX_SEARCH_ROUNDS) -> DataFrame:
     """(station_key, area_id, distance) of the nearest ring edge, ties to the smaller id.
 
-    Round ``r`` uses cells of size ``cell * 2**r``: each station probes the 3 x 3
+    Round ``r`` uses cells of size ``cell * GROWTH**r``: each station probes the 3 x 3
     block of cells around its own, which covers every edge closer than one cell size.
     A nearest distance below that size is therefore final; other stations go on to
-    the next, coarser round. Lineage is cut with a checkpoint after each round.
+    the next, coarser round. The input and each round's matches are stored in a run
+    folder under the shared checkpoint root; the stations left are the stored input
+    minus everything matched so far, so every round plans over stored files only.
     """
-    ensure_checkpoint_dir(points.sparkSession)
-    remaining = points.select("station_key", "x", "y")
-    found = []
+    spark = points.sparkSession
+    folder = run_folder(spark, "nearest_areas")
+    points.select("station_key", "x", "y").write.mode("overwrite").parquet(
+        os.path.join(folder, "input"))
+    pts = spark.read.parquet(os.path.join(folder, "input"))
+    stored: list[str] = []
     size = cell
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    remaining = pts
+    for r in range(max_rounds):
         seg_cells = edges.select("area_id", "x1", "y1", "x2", "y2", F.explode(_cells(
             F.least("x1", "x2"), F.greatest("x1", "x2"), F.least("y1", "y2"),
             F.greatest("y1", "y2"), size)).alias("cell"))
@@ -130,19 +139,19 @@ def nearest_areas(points: DataFrame, edges: DataFrame, cell: float = CELL_DEGREE
                 .agg(F.min(F.struct(d.alias("distance"), F.col("area_id"))).alias("b"))
                 .where(F.col("b.distance") < size)
                 .select("station_key", F.col("b.area_id").alias("area_id"),
-                        F.col("b.distance").alias("distance"))
-                .checkpoint(eager=True))
-        found.append(best)
-        remaining = (remaining.join(best.select("station_key"), "station_key", "left_anti")
-                     .checkpoint(eager=True))
-        size *= 2
-    if not remaining.isEmpty():
-        raise RuntimeError("stations farther than the search radius from every postal area")
-    out = found[0] if found else points.sparkSession.createDataFrame(
-        [], "station_key string, area_id bigint, distance double")
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+                        F.col("b.distance").alias("distance")))
+        path = os.path.join(folder, f"round={r}")
+        best.write.mode("overwrite").parquet(path)
+        stored.append(path)
+        found = spark.read.schema(_FOUND_SCHEMA).parquet(*stored)
+        remaining = pts.join(found.select("station_key"), "station_key", "left_anti")
+        if remaining.isEmpty():
+            return found
+        size *= GROWTH
+    raise RuntimeError("stations farther than the search radius from every postal area")
+
+
+_FOUND_SCHEMA = "station_key string, area_id bigint, distance double"
 
 
 def assign_areas(stations: DataFrame, areas: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:

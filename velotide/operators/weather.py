@@ -40,10 +40,12 @@ def ingest_weather(weather_obs: DataFrame) -> DataFrame:
 
 
 def failed_responses(weather_obs: DataFrame) -> DataFrame:
-    """Per city: the number of responses whose status is not 200."""
+    """Per city: responses whose status is not 200, their distinct status codes, and
+    the range of response positions they span (to locate outages)."""
     return (weather_obs.where(F.col("status_code") != 200).groupBy("city")
             .agg(F.count(F.lit(1)).alias("n_failed"),
-                 F.collect_set("status_code").alias("status_codes")))
+                 F.sort_array(F.collect_set("status_code")).alias("status_codes"),
+                 F.min("obs_row").alias("first_row"), F.max("obs_row").alias("last_row")))
 
 
 def hourly_records(weather: DataFrame) -> DataFrame:

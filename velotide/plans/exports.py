@@ -48,7 +48,7 @@ def flow_dataset_document(spark: SparkSession, base: str) -> DataFrame:
     """The flow dataset as one nested record per provider and 10-minute bin."""
     cat = inputs.feed_catalogue(spark, base)
     binned = fl.with_bins(fl.select_trips(inputs.trips(spark, base), cat))
-    bins = fl.station_bins(binned)
-    frames = fl.frames(cat, bins, tg.n_bins(FLOW_START, FLOW_END, FLOW_BIN_SECONDS))
-    maps = fl.station_map(bins, fl.od_counts(binned))
-    return ex.flow_documents(frames, weather.weather_frames(spark, base), maps)
+    spine = tg.spine(cat.select("provider").distinct(),
+                     tg.n_bins(FLOW_START, FLOW_END, FLOW_BIN_SECONDS))
+    return ex.flow_documents(spine, weather.weather_frames(spark, base), fl.bin_documents(binned),
+                             FLOW_START, FLOW_BIN_SECONDS)

@@ -30,3 +30,8 @@ def weather_gap_flags(spark: SparkSession, base: str) -> DataFrame:
 def weather_stats(spark: SparkSession, base: str) -> DataFrame:
     """Distinct conditions and temperature and wind ranges per weather city."""
     return wx.weather_stats(ingest_weather(spark, base))
+
+
+def weather_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Failed weather responses per city, reported beside the ingest."""
+    return wx.failed_responses(read_table(spark, base, "weather_obs"))

@@ -70,3 +70,9 @@ runs AS (
 )
 SELECT city AS provider, hour_key, matched, CAST(run AS INT) AS missing_run, run > 2 AS flagged
 FROM runs"""
+
+WEATHER_FAILURES_SQL = """
+SELECT city, CAST(count(*) AS BIGINT) AS n_failed, list_sort(list(DISTINCT status_code))
+         AS status_codes,
+       min(obs_row) AS first_row, max(obs_row) AS last_row
+FROM weather_obs WHERE status_code <> 200 GROUP BY city"""
