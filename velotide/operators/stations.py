@@ -111,7 +111,9 @@ def nearest_stations(catalogue: DataFrame, sizes: tuple[int, ...],
     """The ``n`` stations nearest each provider's pivot, pivot included, for each n."""
     if pivots is None:
         pivots = pivot_stations(catalogue)
-    ranked = distances_from_pivot(catalogue, pivots)
+    # Filtering on the largest size right above the ranking window lets Spark keep
+    # only the top rows per partition before the shuffle (a window group limit).
+    ranked = distances_from_pivot(catalogue, pivots).where(F.col("rank") <= max(sizes))
     ns = F.explode(F.array(*[F.lit(n) for n in sizes]))
     return (ranked.select("*", ns.alias("n")).where(F.col("rank") <= F.col("n"))
             .select("provider", "n", "station_key", "meters", "rank"))
