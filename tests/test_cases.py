@@ -275,3 +275,28 @@ def test_time_grid_edges(spark):
                     tg.ceil_bin(DAY, 600, F.col("ts")).alias("c")).collect()
     assert [(r["f"], r["c"]) for r in got] == [(0, 0), (0, 1), (1, 1), (143, 144)]
     assert tg.n_bins(DAY, at(0, 41), 600) == 5
+
+
+def test_bin_summary_lists_trips_in_start_order(flow_case):
+    _, binned = flow_case
+    rows = {r["index"]: r for r in fl.bin_summary(binned, with_trips=True).collect()}
+    assert rows[0]["n_trips"] == 4 and rows[0]["max_duration_s"] == 960
+    assert [t["start_time"] for t in rows[0]["trips"]] == [at(0, 1), at(0, 2), at(0, 3), at(0, 4)]
+
+
+def test_bin_units():
+    assert tg.width_seconds("minute", 10) == 600
+    assert tg.width_seconds("day", 1) == 86_400
+    with pytest.raises(ValueError):
+        tg.width_seconds("month", 1)
+
+
+def test_history_catalogue_with_repair(spark):
+    rows = [(0, "c", "1", 10, -0.1, 53.0, datetime(2021, 1, 1)),
+            (1, "c", "1", 12, -0.1, 953.0, datetime(2022, 1, 1))]
+    versions = spark.createDataFrame(rows, VERSION_SCHEMA)
+    observed = spark.createDataFrame([("c", "1")], "city string, station_id string")
+    plain = st.station_catalogue_history(versions, observed).first()
+    fixed = st.station_catalogue_history(versions, observed, repair=True).first()
+    assert plain["capacity"] == 10
+    assert (fixed["capacity"], fixed["lat"]) == (12, 53.0)

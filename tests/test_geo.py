@@ -222,3 +222,69 @@ def test_two_pass_keeps_small_zones(spark):
            for r in zn.two_pass_zones(stations, "city", "station_id", k=2, small=2).collect()}
     assert got["s0"] == got["s1"] == "0"
     assert {got[f"s{i}"] for i in range(2, 8)} == {"1", "2"}
+
+
+def test_zone_tables_follow_their_rules(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    assigned = zones.zoning_kmeans(spark, base)
+    cat = {(r["provider"], r["station_key"]): r for r in
+           zones.zoned_feed_stations(spark, base).collect()}
+    members: dict[tuple[str, str], list] = {}
+    for r in assigned.collect():
+        members.setdefault((r["provider"], r["zone_id"]), []).append(cat[(r["provider"],
+                                                                           r["station_key"])])
+    prof = zones.zone_profile(spark, base).collect()
+    for p in prof:
+        caps = sorted(m["capacity"] for m in members[(p["provider"], p["zone_id"])]
+                      if m["capacity"] is not None)
+        assert p["zone_size"] == len(members[(p["provider"], p["zone_id"])])
+        assert p["zone_capacity_mean"] == pytest.approx(np.mean(caps))
+        assert p["zone_capacity_median"] == pytest.approx(np.median(caps))
+        if len(caps) > 1:
+            assert p["zone_capacity_stddev"] == pytest.approx(np.std(caps, ddof=1))
+        else:
+            assert p["zone_capacity_stddev"] is None
+    dist = zones.zone_distances(spark, base).collect()
+    summary = {(r["provider"], r["zone_id"]): r for r in zones.zone_summary(spark, base).collect()}
+    for d in dist:
+        a, b = summary[(d["provider"], d["src_zone"])], summary[(d["provider"], d["dst_zone"])]
+        la1, lo1, la2, lo2 = map(math.radians, (a["mean_lat"], a["mean_lon"], b["mean_lat"],
+                                                b["mean_lon"]))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * \
+            math.sin((lo2 - lo1) / 2) ** 2
+        assert d["meters"] == pytest.approx(2 * 6_371_008.8 * math.asin(math.sqrt(h)), abs=1e-6)
+    for (prov, src_zone) in {(d["provider"], d["src_zone"]) for d in dist}:
+        mine = sorted((d for d in dist if d["provider"] == prov and d["src_zone"] == src_zone),
+                      key=lambda d: d["rank"])
+        assert [d["rank"] for d in mine] == list(range(1, len(mine) + 1))
+        assert [(d["meters"], d["dst_zone"]) for d in mine] == sorted(
+            (d["meters"], d["dst_zone"]) for d in mine)
+    quart = zones.approx_zone_capacity_quantiles(spark, base).collect()
+    for q in quart:
+        caps = sorted(m["capacity"] for m in members[(q["provider"], q["zone_id"])]
+                      if m["capacity"] is not None)
+        n = len(caps)
+        ranks = [i + 1 for i, c in enumerate(caps) if c == q["value"]]
+        assert q["n_members"] == n
+        assert any(abs(r - q["q"] * n) <= max(1, 0.01 * n) for r in ranks)
+
+
+def test_stations_by_zone_order(spark):
+    membership = spark.createDataFrame(
+        [("p", "0", "b", 2), ("p", "0", "a", 5), ("p", "2", "c", 1), ("p", "10", "a", 0),
+         ("p", "2", "d", 3)],
+        "provider string, zone_id string, station_key string, feed_pos int")
+    got = {r["station_key"]: (r["zone_id"], r["position"]) for r in
+           zn.stations_by_zone(membership, "provider", "station_key", "feed_pos",
+                               ["10", "2", "0"]).collect()}
+    assert got == {"b": ("0", 1), "a": ("0", 2), "c": ("2", 3), "d": ("2", 4)}
+    only = zn.stations_by_zone(membership, "provider", "station_key", "feed_pos", ["10"])
+    assert [(r["station_key"], r["position"]) for r in only.collect()] == [("a", 1)]
+
+
+def test_zone_size_check(spark):
+    assigned = spark.createDataFrame([("p", "a", "0"), ("p", "b", "1"), ("p", "c", "1")],
+                                     "provider string, station_key string, zone_id string")
+    zn.check_zone_size(assigned.limit(2), "provider", 2, 1)
+    with pytest.raises(ValueError):
+        zn.check_zone_size(assigned, "provider", 2, 1)

@@ -51,6 +51,20 @@ def bucket_start(width_s: int, ts: Column) -> Column:
     return bin_start(EPOCH, width_s, floor_bin(EPOCH, width_s, ts))
 
 
+# Bin units a dataset may be built with, in seconds.
+UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def width_seconds(unit: str, size: int) -> int:
+    """Bin width of ``size`` units; only seconds, minutes, hours and days are bins of
+    fixed length, so other units are refused."""
+    if unit not in UNIT_SECONDS:
+        raise ValueError(f"bin unit must be one of {sorted(UNIT_SECONDS)}, not {unit!r}")
+    if size <= 0:
+        raise ValueError("bin size must be positive")
+    return UNIT_SECONDS[unit] * size
+
+
 def n_bins(start: datetime, end: datetime, width_s: int) -> int:
     """``ceil((end - start) / w)``."""
     total = int((end - start).total_seconds() * MICROS)

@@ -91,11 +91,17 @@ def station_bins(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",))
                  F.sum("o").cast("long").alias("out_interval")))
 
 
-def bin_summary(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",)) -> DataFrame:
-    """Trips and longest duration per (group, start bin)."""
-    return (binned.groupBy(*group_cols, F.col("start_index").alias("index"))
-            .agg(F.count(F.lit(1)).alias("n_trips"),
-                 F.max("duration_s").alias("max_duration_s")))
+def bin_summary(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",),
+                with_trips: bool = False) -> DataFrame:
+    """Trips and longest duration per (group, start bin); with ``with_trips``, also
+    the bin's trips in start order (a 10-minute bin holds few trips)."""
+    aggs = [F.count(F.lit(1)).alias("n_trips"), F.max("duration_s").alias("max_duration_s")]
+    if with_trips:
+        fields = [c for c in ("start_time", "ride_id", "stop_time", "start_station_id",
+                              "stop_station_id", "duration_s") if c in binned.columns]
+        trip = F.struct(*fields)
+        aggs.append(F.sort_array(F.collect_list(trip)).alias("trips"))
+    return binned.groupBy(*group_cols, F.col("start_index").alias("index")).agg(*aggs)
 
 
 def frames(keys: DataFrame, bins: DataFrame, n: int, start: datetime = FLOW_START,

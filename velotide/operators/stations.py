@@ -228,12 +228,18 @@ def coordinate_repair(station_versions: DataFrame) -> DataFrame:
 
 
 def station_catalogue_history(station_versions: DataFrame, observed: DataFrame,
-                              min_capacity: int = HISTORY_MIN_CAPACITY) -> DataFrame:
+                              min_capacity: int = HISTORY_MIN_CAPACITY,
+                              repair: bool = False) -> DataFrame:
     """Latest valid version of each station seen in the readings.
 
+    With ``repair``, out-of-range coordinates first take the previous valid version's
+    values (``coordinate_repair``), so a repaired version can still be chosen.
+
     A null-dated version replaces dated ones (the latest null-dated row wins);
     otherwise the newest date wins and a tie keeps the earlier row.
     """
+    if repair:
+        station_versions = coordinate_repair(station_versions)
     cand = (station_versions
             .where((F.col("curr_size") > min_capacity)
                    & _inclusive_valid(F.col("lat"), 90.0) & _inclusive_valid(F.col("lon"), 180.0))

@@ -42,6 +42,16 @@ def zone_stations(stations: DataFrame, group: str, key: str, k: int = DEFAULT_ZO
                            F.col("cx").alias("centroid_lon"), F.col("cy").alias("centroid_lat"))
 
 
+def check_zone_size(assigned: DataFrame, group: str, k: int, zone_size: int) -> None:
+    """Fail when a group's station count differs from ``k * zone_size`` (a zoning
+    asked for zones of a given size)."""
+    bad = (assigned.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") != k * zone_size).limit(5).collect())
+    if bad:
+        raise ValueError(f"{k} zones of {zone_size} stations do not cover the stations: "
+                         + ", ".join(f"{r[group]} has {r['n']}" for r in bad))
+
+
 def two_pass_zones(stations: DataFrame, group: str, key: str, k: int = SNAPSHOT_ZONES,
                    small: int = SNAPSHOT_SMALL_ZONE, restarts: int = KMEANS_RESTARTS,
                    max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED) -> DataFrame:

@@ -10,9 +10,22 @@ from velotide.plans import inputs
 from velotide.sinks.materialize import reuse
 
 
-def zoned_feed_stations(spark: SparkSession, base: str) -> DataFrame:
-    """Trip-provider stations that take part in zoning: capacity above 0."""
-    return inputs.feed_catalogue(spark, base).where(F.col("capacity") > 0)
+def zoned_feed_stations(spark: SparkSession, base: str, region: str | None = None) -> DataFrame:
+    """Trip-provider stations that take part in zoning: capacity above 0, and in
+    ``region`` (exact ``region_id`` text) when one is given."""
+    stations = inputs.feed_catalogue(spark, base).where(F.col("capacity") > 0)
+    if region is not None:
+        stations = stations.where(F.col("region_id") == region)
+    return stations
+
+
+def zoning_with_size(spark: SparkSession, base: str, k: int, zone_size: int,
+                     region: str | None = None) -> DataFrame:
+    """K-means zones of a region, checked to hold ``k * zone_size`` stations."""
+    assigned = zn.zone_stations(zoned_feed_stations(spark, base, region), "provider",
+                                "station_key", k)
+    zn.check_zone_size(assigned, "provider", k, zone_size)
+    return assigned
 
 
 def zoning_kmeans(spark: SparkSession, base: str) -> DataFrame:
