@@ -1,8 +1,9 @@
 """Streaming jobs over the stored source tables.
 
-Each ``start_*`` function starts a query reading its sources as streams (one file
-per trigger) and returns the ``StreamingQuery``; a run with the same folders
-resumes from the checkpoint. ``*_result`` reads the table the job maintains.
+Each ``start_*`` function starts a query reading its sources as streams (a bounded
+number of files per micro-batch) and returns the ``StreamingQuery``; a run with the
+same folders resumes from the checkpoint. ``*_result`` reads the table the job
+maintains.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from velotide.streaming.sinks import GroupReplaceLog, UpsertLog
 LEGACY_HEADER = ",".join(f'"{c}"' for c in LEGACY_COLUMNS)
 
 
-def read_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, max_files: int = 16) -> DataFrame:
     """A Parquet table or folder as a stream, with the schema of its current files.
 
     A file stream watches a folder; a table stored as a single file is streamed from
