@@ -101,6 +101,47 @@ def test_trip_path_skips_stages(spark, base, tmp_path):
     out = str(tmp_path / "path")
     first = {r["table"]: r["n_rows"] for r in paths.run_trip_path(spark, base, out).collect()}
     assert first["trips"] == inputs.trips(spark, base).count()
-    again = paths.run_trip_path(spark, base, out, skip=("ingest", "catalogue", "distances",
-                                                          "zones", "postal"))
+    again = paths.run_trip_path(spark, base, out, skip=("ingest", "weather", "catalogue",
+                                                          "distances", "zones", "postal"))
     assert {r["table"]: r["n_rows"] for r in again.collect()} == {"flows": first["flows"]}
+
+
+def test_dataset_exports(spark, base, tmp_path):
+    from velotide.plans import datasets, demand, occupancy
+
+    flow_out = str(tmp_path / "flow")
+    datasets.export_flow_dataset(spark, base, flow_out)
+    frames = spark.read.json(os.path.join(flow_out, "frames"))
+    assert frames.count() == flows.flow_frames(spark, base).count()
+    for part in ("nodes", "zones", "stations", "weather_stats"):
+        assert os.listdir(os.path.join(flow_out, part))
+
+    demand_out = str(tmp_path / "demand")
+    datasets.export_demand_dataset(spark, base, demand_out)
+    assert spark.read.json(os.path.join(demand_out, "frames")).count() == \
+        demand.demand_dataset(spark, base).count()
+
+    occ_out = str(tmp_path / "occupancy")
+    datasets.export_occupancy_dataset(spark, base, occ_out)
+    cities = sorted(os.listdir(os.path.join(occ_out, "frames")))
+    cities = [c for c in cities if c.startswith("city=")]
+    assert len(cities) == 2
+    keep = os.path.join(occ_out, "frames", cities[0])
+    before = sorted(os.listdir(keep))
+    redo = cities[1].split("=", 1)[1]
+    datasets.export_occupancy_dataset(spark, base, occ_out, cities=[redo])
+    assert sorted(os.listdir(keep)) == before
+    n = spark.read.json(os.path.join(occ_out, "frames")).count()
+    assert n == occupancy.occupancy_frames(spark, base).count()
+
+
+def test_zones_by_id(spark, base):
+    from velotide.plans import datasets
+
+    rows = zones.zone_export(spark, base)
+    docs = {r["provider"]: json.loads(r["value"])
+            for r in datasets.zones_by_id(rows, "provider", ["0", "1"]).collect()}
+    for provider, doc in docs.items():
+        assert set(doc) <= {"0", "1"}
+        n_all = rows.where(F.col("provider") == provider).count()
+        assert all(len(z["distances"]) == n_all for z in doc.values())

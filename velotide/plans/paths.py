@@ -22,6 +22,7 @@ from velotide.operators import occupancy as oc
 from velotide.operators import postal as po
 from velotide.operators import stations as st
 from velotide.operators import trips as tr
+from velotide.operators import weather as wx
 from velotide.operators import zones as zn
 from velotide.profiles import FLOW_SPLITS, SUBSET_SIZES
 from velotide.session import run_folder
@@ -29,7 +30,7 @@ from velotide.sinks.tables import write_by, write_partitioned, write_snapshots,
 from velotide.sources.legacy_lines import legacy_rejects
 from velotide.sources.tables import read_table
 
-TRIP_STAGES = ("ingest", "catalogue", "distances", "zones", "postal", "flows")
+TRIP_STAGES = ("ingest", "weather", "catalogue", "distances", "zones", "postal", "flows")
 SNAPSHOT_STAGES = ("catalogue", "readings", "zones", "dataset")
 
 
@@ -79,13 +80,17 @@ def _plain(df: DataFrame, path: str) -> None:
 
 def run_trip_path(spark: SparkSession, base: str, out: str,
                   skip: Iterable[str] = ()) -> DataFrame:
-    """Ingest, station catalogue, distances, zones, postal areas and the flow dataset
-    family of the trip providers, each stage stored under ``out``."""
+    """Ingest of trips and weather, station catalogue, distances, zones, postal areas
+    and the flow dataset family of the trip providers, each stage stored under ``out``."""
     s = _Store(spark, out, skip)
     records = read_table(spark, base, "trip_records")
     lines = read_table(spark, base, "trip_file_lines")
     trips = s.table("ingest", "trips", lambda: tr.ingest_trips(records, lines), write_trips)
     s.table("ingest", "trip_rejects", lambda: legacy_rejects(lines), _plain)
+    obs = read_table(spark, base, "weather_obs")
+    s.table("weather", "weather", lambda: wx.ingest_weather(obs),
+            lambda df, p: write_by(df, p, "city"))
+    s.table("weather", "weather_failures", lambda: wx.failed_responses(obs), _plain)
     feed = read_table(spark, base, "dock_stations")
     cat = s.table("catalogue", "stations", lambda: st.station_catalogue_feed(feed),
                   lambda df, p: write_by(df, p, "provider"))
