@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from velotide.operators import exports as ex
 from velotide.plans import exports, flows, inputs, paths, weather, zones
 from velotide.sinks.rechunk import rechunk_trip_records
-from velotide.sinks.tables import read_written, write_trips
+from velotide.sinks.tables import read_stored, read_written, write_trips
 from velotide.sources.tables import read_table
 
 
@@ -104,6 +104,8 @@ def test_trip_path_skips_stages(spark, base, tmp_path):
     again = paths.run_trip_path(spark, base, out, skip=("ingest", "weather", "catalogue",
                                                           "distances", "zones", "postal"))
     assert {r["table"]: r["n_rows"] for r in again.collect()} == {"flows": first["flows"]}
+    stored = read_stored(spark, os.path.join(out, "trips"))
+    assert dict(stored.dtypes)["period"] == "string"
 
 
 def test_dataset_exports(spark, base, tmp_path):

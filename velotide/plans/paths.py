@@ -26,7 +26,8 @@ from velotide.operators import weather as wx
 from velotide.operators import zones as zn
 from velotide.profiles import FLOW_SPLITS, SUBSET_SIZES
 from velotide.session import run_folder
-from velotide.sinks.tables import write_by, write_partitioned, write_snapshots, write_trips
+from velotide.sinks.tables import (read_stored, write_by, write_partitioned, write_snapshots,
+                                   write_trips)
 from velotide.sources.legacy_lines import legacy_rejects
 from velotide.sources.tables import read_table
 
@@ -53,7 +54,7 @@ class _Store:
             self.written.append((stage, name, path))
             return self.spark.read.schema(frame.schema).parquet(path)
         if _exists(path):
-            return self.spark.read.parquet(path)
+            return read_stored(self.spark, path)
         return build()
 
     def report(self) -> DataFrame:
