@@ -121,3 +121,25 @@ def demand_frames(buckets: DataFrame, rows: DataFrame) -> DataFrame:
             .select("provider", "index", tg.spaced_label(F.col("date")).alias("date"),
                     F.coalesce(F.size("stations"), F.lit(0)).cast("long").alias("n_stations"),
                     F.coalesce(F.col("stations"), empty).alias("stations")))
+
+
+def daily_balance(trips: DataFrame) -> DataFrame:
+    """Per (provider, day, station): trips started, trips ended and the net change
+    (ended minus started), the daily rebalancing need of a station.
+
+    Each trip emits a start event (start day, start station) and an end event (stop
+    day, stop station); null or empty ids are not counted. One hash aggregation with
+    map-side combining, so a very busy station is summed in pieces.
+    """
+    start = F.struct(F.to_date("start_time").alias("day"),
+                     F.col("start_station_id").alias("station"),
+                     F.lit(1).alias("s"), F.lit(0).alias("e"))
+    end = F.struct(F.to_date("stop_time").alias("day"),
+                   F.col("stop_station_id").alias("station"),
+                   F.lit(0).alias("s"), F.lit(1).alias("e"))
+    events = (trips.select("provider", F.inline(F.array(start, end)))
+              .where(F.col("station").isNotNull() & (F.col("station") != "")))
+    return (events.groupBy("provider", "day", "station")
+            .agg(F.sum("s").cast("long").alias("n_started"),
+                 F.sum("e").cast("long").alias("n_ended"))
+            .withColumn("net", F.col("n_ended") - F.col("n_started")))

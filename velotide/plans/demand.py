@@ -56,3 +56,9 @@ def subset_demand_dataset(spark: SparkSession, base: str, n: int = 10) -> DataFr
             .where(f"n = {int(n)}").selectExpr("provider", "station_key AS station"))
     rows = dm.demand_rows(net, cat).join(near, ["provider", "station"], "left_semi")
     return dm.demand_frames(rows, rows)
+
+
+def station_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Trips started and ended per provider, day and station over the trip table, and
+    the net change in docked bikes they cause."""
+    return dm.daily_balance(inputs.trips(spark, base))

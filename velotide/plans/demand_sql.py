@@ -110,3 +110,15 @@ SELECT provider,
        CAST(row_number() OVER (PARTITION BY provider ORDER BY date) - 1 AS BIGINT) AS "index",
        strftime(date, '%Y-%m-%d %H:%M:%S') AS date, CAST(n AS BIGINT) AS n_stations, stations
 FROM maps"""
+
+STATION_DAILY_BALANCE_SQL = f"""
+WITH {PARSED_TRIPS_CTE},
+ev AS (
+  SELECT provider, CAST(start_time AS DATE) AS day, start_station_id AS station, 1 AS s, 0 AS e
+  FROM ingested_trips
+  UNION ALL
+  SELECT provider, CAST(stop_time AS DATE), stop_station_id, 0, 1 FROM ingested_trips
+)
+SELECT provider, day, station, CAST(sum(s) AS BIGINT) AS n_started,
+       CAST(sum(e) AS BIGINT) AS n_ended, CAST(sum(e) - sum(s) AS BIGINT) AS net
+FROM ev WHERE station IS NOT NULL AND station <> '' GROUP BY provider, day, station"""
