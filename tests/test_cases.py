@@ -231,13 +231,13 @@ def test_demand_removes_over_capacity_stations(spark):
     cat = spark.createDataFrame([("p", "A", 3), ("p", "B", 2)],
                                 "provider string, station_key string, capacity int")
     net = dm.net_demand(counts, cat)
-    frames = dm.demand_frames(net, dm.demand_rows(net, cat)).orderBy("index").collect()
+    frames = dm.demand_frames(dm.with_keep(net)).orderBy("index").collect()
     assert [r["n_stations"] for r in frames] == [1, 0]
     assert frames[0]["stations"]["A"]["slots_necessary"] == 3
     assert frames[0]["date"] == "2022-03-01 00:00:00"
-    missing = {r["station"]: r["n_buckets"] for r in dm.missing_station_report(net, cat).collect()}
+    missing = {r["station"]: r["n_buckets"] for r in dm.missing_station_report(net).collect()}
     assert missing == {"Z": 1}
-    over = dm.over_capacity_stations(net, cat).collect()
+    over = dm.over_capacity_stations(net).collect()
     assert [(r["station"], r["n_buckets_over"], r["worst_excess"]) for r in over] == [("B", 1, 1)]
 
 

@@ -64,63 +64,61 @@ def net_demand(counts: DataFrame, catalogue: DataFrame) -> DataFrame:
                     "capacity"))
 
 
-def known_flag(net: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Mark rows whose station is in the catalogue with a capacity."""
-    keys = catalogue.where(F.col("capacity").isNotNull()).select(
-        "provider", F.col("station_key").alias("station"), F.lit(True).alias("known"))
-    return (net.join(keys, ["provider", "station"], "left")
-            .withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
-
-
-def missing_station_report(net: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Unknown stations and the number of buckets each appears in."""
-    return (known_flag(net, catalogue).where(~F.col("known"))
+def missing_station_report(net: DataFrame) -> DataFrame:
+    """Unknown stations (absent from the catalogue or without a capacity, so their
+    ``capacity`` in ``net`` is null) and the number of buckets each appears in."""
+    return (net.where(F.col("capacity").isNull())
             .groupBy("provider", "station")
             .agg(F.count(F.lit(1)).alias("n_buckets")))
 
 
-def over_capacity_stations(net: DataFrame, catalogue: DataFrame) -> DataFrame:
+def over_capacity_stations(net: DataFrame) -> DataFrame:
     """Known stations whose |net demand| exceeds capacity in some bucket."""
     excess = F.abs(F.col("slots_necessary")) - F.col("capacity")
-    return (known_flag(net, catalogue).where(F.col("known") & (excess > 0))
+    return (net.where(F.col("capacity").isNotNull() & (excess > 0))
             .groupBy("provider", "station")
             .agg(F.count(F.lit(1)).alias("n_buckets_over"),
                  F.max(excess).cast("long").alias("worst_excess"),
                  F.min("date").alias("first_date")))
 
 
-def demand_rows(net: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Flat dataset rows: known stations that never exceed capacity."""
-    flagged = known_flag(net, catalogue)
-    offenders = (flagged.where(F.col("known")
-                               & (F.abs(F.col("slots_necessary")) > F.col("capacity")))
-                 .select("provider", "station").distinct())
-    return (flagged.where(F.col("known"))
-            .join(offenders, ["provider", "station"], "left_anti")
-            .select("provider", "date", "station", "started_rides", "ended_rides", "capacity",
-                    "slots_necessary"))
+def with_keep(net: DataFrame) -> DataFrame:
+    """Add ``keep``: the station is known and never needs more slots than its capacity
+    in any bucket (equal is allowed).
+
+    The window spans one station's buckets (six a day), not its trips, so a busy
+    station is no larger here than a quiet one.
+    """
+    over = F.col("capacity").isNotNull() & (F.abs(F.col("slots_necessary")) > F.col("capacity"))
+    ever_over = F.max(over).over(Window.partitionBy("provider", "station"))
+    return net.withColumn("keep", F.col("capacity").isNotNull() & ~ever_over)
+
+
+ENTRY_TYPE = ("struct<started_rides:bigint,ended_rides:bigint,capacity:int,"
+              "slots_necessary:bigint>")
 
 
-def demand_frames(buckets: DataFrame, rows: DataFrame) -> DataFrame:
-    """One frame per (provider, bucket) of ``buckets``, densely indexed by date.
+def demand_frames(flagged: DataFrame, keep_empty: bool = True) -> DataFrame:
+    """One frame per (provider, bucket), densely indexed by date, mapping each kept
+    station to its counts.
 
-    Buckets are few next to trips (six a day per provider), so numbering them with a
-    window per provider is cheap.
+    With ``keep_empty`` every bucket of ``flagged`` is a frame, even if all its
+    stations were left out; otherwise only buckets with a kept station. Stations and
+    buckets come from one pass: left-out rows contribute no map entry. Buckets are few
+    next to trips (six a day per provider), so numbering them per provider is cheap.
     """
+    entry = F.when(F.col("keep"), F.struct(
+        F.col("station"),
+        F.struct("started_rides", "ended_rides", "capacity", "slots_necessary")
+        .cast(ENTRY_TYPE)))
+    rows = flagged if keep_empty else flagged.where(F.col("keep"))
+    per_bucket = (rows.groupBy("provider", "date")
+                  .agg(F.map_from_entries(F.collect_list(entry)).alias("stations")))
     w = Window.partitionBy("provider").orderBy("date")
-    indexed = buckets.select("provider", "date").distinct() \
-        .withColumn("index", (F.row_number().over(w) - 1).cast("long"))
-    entry = F.struct(F.col("station"),
-                     F.struct("started_rides", "ended_rides", "capacity", "slots_necessary"))
-    nested = (rows.groupBy("provider", "date")
-              .agg(F.map_from_entries(F.collect_list(entry)).alias("stations")))
-    empty = F.create_map().cast(
-        "map<string,struct<started_rides:bigint,ended_rides:bigint,capacity:int,"
-        "slots_necessary:bigint>>")
-    return (indexed.join(nested, ["provider", "date"], "left")
-            .select("provider", "index", tg.spaced_label(F.col("date")).alias("date"),
-                    F.coalesce(F.size("stations"), F.lit(0)).cast("long").alias("n_stations"),
-                    F.coalesce(F.col("stations"), empty).alias("stations")))
+    return per_bucket.select(
+        "provider", (F.row_number().over(w) - 1).cast("long").alias("index"),
+        tg.spaced_label(F.col("date")).alias("date"),
+        F.size("stations").cast("long").alias("n_stations"), "stations")
 
 
 def daily_balance(trips: DataFrame) -> DataFrame:

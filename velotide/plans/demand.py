@@ -30,32 +30,29 @@ def capacity_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def missing_station_report(spark: SparkSession, base: str) -> DataFrame:
-    """Stations named in trips but unknown to the catalogue, with their bucket counts."""
-    cat = inputs.feed_catalogue(spark, base)
-    return dm.missing_station_report(dm.net_demand(bucket_counts(spark, base), cat), cat)
+    """Stations named in trips but unknown to the catalogue, with their bucket count."""
+    return dm.missing_station_report(net_demand(spark, base))
 
 
 def over_capacity_stations(spark: SparkSession, base: str) -> DataFrame:
     """Known stations whose net demand exceeds capacity in some bucket."""
-    cat = inputs.feed_catalogue(spark, base)
-    return dm.over_capacity_stations(dm.net_demand(bucket_counts(spark, base), cat), cat)
+    return dm.over_capacity_stations(net_demand(spark, base))
 
 
 def demand_dataset(spark: SparkSession, base: str) -> DataFrame:
     """Frames per active bucket of the known stations that fit their capacity."""
-    cat = inputs.feed_catalogue(spark, base)
-    net = dm.net_demand(bucket_counts(spark, base), cat)
-    return dm.demand_frames(net, dm.demand_rows(net, cat))
+    return dm.demand_frames(dm.with_keep(net_demand(spark, base)))
 
 
 def subset_demand_dataset(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """The demand dataset cut to the ``n`` stations nearest each provider's pivot."""
+    """The demand dataset cut to the ``n`` stations nearest each provider's pivot;
+    buckets left without a station are dropped and the rest renumbered."""
     cat = inputs.feed_catalogue(spark, base)
-    net = dm.net_demand(bucket_counts(spark, base), cat)
     near = (st.nearest_stations(cat, SUBSET_SIZES if n in SUBSET_SIZES else (n,))
             .where(f"n = {int(n)}").selectExpr("provider", "station_key AS station"))
-    rows = dm.demand_rows(net, cat).join(near, ["provider", "station"], "left_semi")
-    return dm.demand_frames(rows, rows)
+    flagged = dm.with_keep(net_demand(spark, base)).join(near, ["provider", "station"],
+                                                          "left_semi")
+    return dm.demand_frames(flagged, keep_empty=False)
 
 
 def station_daily_balance(spark: SparkSession, base: str) -> DataFrame:

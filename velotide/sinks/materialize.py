@@ -28,3 +28,10 @@ def reuse(spark: SparkSession, name: str, key: str, build: Callable[[], DataFram
         build().write.mode("overwrite").parquet(path)
         _written[memo] = path
     return spark.read.parquet(path)
+
+
+def forget(spark: SparkSession) -> None:
+    """Drop this session's record of materialised tables, so the next call rebuilds
+    them (for example after the source tables changed). Stored files are left."""
+    for memo in [m for m in _written if m[0] == id(spark)]:
+        del _written[memo]
