@@ -108,22 +108,41 @@ def nearest_areas(points: DataFrame, edges: DataFrame, cell: float = CELL_DEGREE
                   max_rounds: int = MAX_SEARCH_ROUNDS) -> DataFrame:
     """(station_key, area_id, distance) of the nearest ring edge, ties to the smaller id.
 
-    Round ``r`` uses cells of size ``cell * GROWTH**r``: each station probes the 3 x 3
-    block of cells around its own, which covers every edge closer than one cell size.
-    A nearest distance below that size is therefore final; other stations go on to
-    the next, coarser round. The input and each round's matches are stored in a run
-    folder under the shared checkpoint root; the stations left are the stored input
-    minus everything matched so far, so every round plans over stored files only.
+    Search level ``r`` uses cells of size ``cell * GROWTH**r``: each station probes the
+    3 x 3 block of cells around its own, which covers every edge closer than one cell
+    size. A nearest distance below that size is therefore final; other stations go on
+    to a coarser level. A station's distance to the bounding box of all edges is a
+    lower bound on its nearest-edge distance, so it starts at the first level whose
+    cells are wider than that bound, and levels no remaining station needs are
+    skipped. The input and each round's matches are stored in a run folder under the
+    shared checkpoint root; the stations left are the stored input minus everything
+    matched so far, so every round plans over stored files only.
     """
     spark = points.sparkSession
     folder = run_folder(spark, "nearest_areas")
-    points.select("station_key", "x", "y").write.mode("overwrite").parquet(
-        os.path.join(folder, "input"))
+    # The bounding box of all edges: four numbers.
+    bx0, bx1, by0, by1 = edges.agg(
+        F.min(F.least("x1", "x2")), F.max(F.greatest("x1", "x2")),
+        F.min(F.least("y1", "y2")), F.max(F.greatest("y1", "y2"))).first()
+    gap_x = F.greatest(F.lit(bx0) - F.col("x"), F.col("x") - F.lit(bx1), F.lit(0.0))
+    gap_y = F.greatest(F.lit(by0) - F.col("y"), F.col("y") - F.lit(by1), F.lit(0.0))
+    bound = F.sqrt(gap_x * gap_x + gap_y * gap_y)
+    # First level whose cell size exceeds the bound: cell * GROWTH**level > bound.
+    first = F.greatest(F.lit(0), (F.floor(F.log(float(GROWTH), bound / cell)) + 1).cast("int"))
+    (points.select("station_key", "x", "y",
+                   F.when(bound > 0, first).otherwise(0).alias("level"))
+     .write.mode("overwrite").parquet(os.path.join(folder, "input")))
     pts = spark.read.parquet(os.path.join(folder, "input"))
     stored: list[str] = []
-    size = cell
     remaining = pts
-    for r in range(max_rounds):
+    level = remaining.agg(F.min("level")).first()[0]
+    for _ in range(max_rounds):
+        if level is None:
+            return (spark.read.schema(_FOUND_SCHEMA).parquet(*stored) if stored else
+                    spark.createDataFrame([], _FOUND_SCHEMA))
+        if level >= max_rounds:
+            break
+        size = cell * GROWTH ** level
         seg_cells = edges.select("area_id", "x1", "y1", "x2", "y2", F.explode(_cells(
             F.least("x1", "x2"), F.greatest("x1", "x2"), F.least("y1", "y2"),
             F.greatest("y1", "y2"), size)).alias("cell"))
@@ -131,7 +150,8 @@ def nearest_areas(points: DataFrame, edges: DataFrame, cell: float = CELL_DEGREE
         around = F.flatten(F.transform(offsets, lambda i: F.transform(offsets, lambda j: F.struct(
             (F.floor(F.col("x") / size).cast("long") + i).alias("cx"),
             (F.floor(F.col("y") / size).cast("long") + j).alias("cy")))))
-        probe = remaining.select("station_key", "x", "y", F.explode(around).alias("cell"))
+        probe = (remaining.where(F.col("level") <= level)
+                 .select("station_key", "x", "y", F.explode(around).alias("cell")))
         d = _segment_distance(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"),
                               F.col("y2"))
         best = (probe.join(seg_cells, "cell")
@@ -140,14 +160,14 @@ def nearest_areas(points: DataFrame, edges: DataFrame, cell: float = CELL_DEGREE
                 .where(F.col("b.distance") < size)
                 .select("station_key", F.col("b.area_id").alias("area_id"),
                         F.col("b.distance").alias("distance")))
-        path = os.path.join(folder, f"round={r}")
+        path = os.path.join(folder, f"level={level}")
         best.write.mode("overwrite").parquet(path)
         stored.append(path)
         found = spark.read.schema(_FOUND_SCHEMA).parquet(*stored)
         remaining = pts.join(found.select("station_key"), "station_key", "left_anti")
-        if remaining.isEmpty():
-            return found
-        size *= GROWTH
+        # Stations not matched at this level go on at the next one at least.
+        nxt = remaining.agg(F.min(F.greatest(F.col("level"), F.lit(level + 1)))).first()[0]
+        level = nxt
     raise RuntimeError("stations farther than the search radius from every postal area")
 
 
