@@ -172,7 +172,8 @@ def kmeans_by_restart(points: DataFrame, group: str, k: int, restarts: int = KME
                       F.col("p.lon").alias("lons"), F.col("p.lat").alias("lats"),
                       F.col("p.w").alias("ws")))
     starts = packed.select("*", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("run"))
-    starts = starts.repartition(max(1, min(restarts * 4, 200)), "g", "run")
+    slots = points.sparkSession.sparkContext.defaultParallelism * 2
+    starts = starts.repartition(max(1, min(restarts * 4, slots)), "g", "run")
     runs = starts.mapInPandas(lambda b: _run_starts(b, k, max_iter, seed), _RUN_SCHEMA)
     best = (runs.groupBy("g")
             .agg(F.min_by(F.struct("labels", "cx", "cy"),

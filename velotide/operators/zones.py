@@ -8,6 +8,8 @@ profiles.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from velotide.operators.kmeans import kmeans
 from velotide.operators.pairs import ordered_pairs
 from velotide.profiles import (DEFAULT_ZONES, KMEANS_MAX_ITER, KMEANS_RESTARTS, KMEANS_SEED,
                                SNAPSHOT_SMALL_ZONE, SNAPSHOT_ZONES, ZONE_EARTH_RADIUS_M)
+from velotide.session import run_folder
 
 
 def _relabel(assigned: DataFrame, group: str, key: str, offset: int = 0) -> DataFrame:
@@ -58,7 +61,12 @@ def two_pass_zones(stations: DataFrame, group: str, key: str, k: int = SNAPSHOT_
     """Keep first-pass zones of at most ``small`` stations as ``0..m-1``; pool all
     other stations and cluster them once more with the same k, numbered from ``m``.
     """
-    first = zone_stations(stations, group, key, k, restarts, max_iter, seed)
+    # The first pass feeds several branches of the second; store it once so the
+    # clustering is not recomputed for each.
+    spark = stations.sparkSession
+    stored = os.path.join(run_folder(spark, "two_pass_zones"), "first")
+    zone_stations(stations, group, key, k, restarts, max_iter, seed).write.parquet(stored)
+    first = spark.read.parquet(stored)
     sizes = first.groupBy(group, "zone_id").agg(F.count(F.lit(1)).alias("_n"))
     marked = first.join(sizes, [group, "zone_id"])
     kept = marked.where(F.col("_n") <= small)
