@@ -33,15 +33,12 @@ def ingest_snapshots(dock_readings: DataFrame) -> DataFrame:
         F.col("reading_row").alias("source_order"))
 
 
-def differences(snapshots: DataFrame, stations: DataFrame,
-                start: datetime = OCCUPANCY_START, end: datetime = OCCUPANCY_END,
-                width_s: int = OCCUPANCY_BIN_SECONDS,
-                bins_per_chunk: int = BINS_PER_CHUNK) -> DataFrame:
-    """Readings of catalogue stations within the span, with ``d`` and ``index``.
-
-    Kept readings have non-null bikes and ``t0 <= ts <= t_(N-1)``. The first reading
-    of a station has a null ``d``.
-    """
+def kept_readings(snapshots: DataFrame, stations: DataFrame,
+                  start: datetime = OCCUPANCY_START, end: datetime = OCCUPANCY_END,
+                  width_s: int = OCCUPANCY_BIN_SECONDS,
+                  bins_per_chunk: int = BINS_PER_CHUNK) -> DataFrame:
+    """Readings that count: catalogue stations, non-null bikes, ``t0 <= ts <= t_(N-1)``,
+    with their bin ``index`` and ``chunk`` (block of ``bins_per_chunk`` bins)."""
     n = tg.n_bins(start, end, width_s)
     last_label = tg.bin_start(start, width_s, F.lit(n - 1))
     r = (snapshots
@@ -51,10 +48,32 @@ def differences(snapshots: DataFrame, stations: DataFrame,
          .select("city", "station_id", "ts", "source_order", "bikes",
                  F.greatest(F.lit(1).cast("long"), tg.ceil_bin(start, width_s, F.col("ts")))
                  .alias("index")))
-    r = r.withColumn("chunk", F.floor((F.col("index") - 1) / bins_per_chunk).cast("long"))
-    order = F.struct("ts", "source_order")
-    lasts = (r.groupBy("city", "station_id", "chunk")
-             .agg(F.max_by("bikes", order).alias("_last")))
+    return r.withColumn("chunk", F.floor((F.col("index") - 1) / bins_per_chunk).cast("long"))
+
+
+def chunk_lasts(readings: DataFrame) -> DataFrame:
+    """The last reading's bikes (``_last``) per (city, station, chunk)."""
+    return (readings.groupBy("city", "station_id", "chunk")
+            .agg(F.max_by("bikes", F.struct("ts", "source_order")).alias("_last")))
+
+
+def differences(snapshots: DataFrame, stations: DataFrame,
+                start: datetime = OCCUPANCY_START, end: datetime = OCCUPANCY_END,
+                width_s: int = OCCUPANCY_BIN_SECONDS,
+                bins_per_chunk: int = BINS_PER_CHUNK,
+                carry: DataFrame | None = None) -> DataFrame:
+    """Readings of catalogue stations within the span, with ``d``, ``index`` and
+    ``chunk``.
+
+    Kept readings have non-null bikes and ``t0 <= ts <= t_(N-1)``. The first reading
+    of a station has a null ``d``. ``carry`` (city, station_id, chunk, _last) supplies
+    the last reading of chunks not among ``snapshots``, for recomputing a station from
+    a later chunk on.
+    """
+    r = kept_readings(snapshots, stations, start, end, width_s, bins_per_chunk)
+    lasts = chunk_lasts(r)
+    if carry is not None:
+        lasts = lasts.unionByName(carry.select("city", "station_id", "chunk", "_last"))
     prev = lasts.select(
         "city", "station_id", "chunk",
         F.lag("_last").over(Window.partitionBy("city", "station_id").orderBy("chunk"))

@@ -47,7 +47,7 @@ def read_stream(spark: SparkSession, source: str, max_files: int = 16) -> DataFr
 def _folders(out: str) -> dict[str, str]:
     return {n: os.path.join(out, n) for n in ("table", "rejects", "failed", "checkpoint",
                                                "checkpoint_rejects", "checkpoint_failed",
-                                               "store")}
+                                               "store", "lasts")}
 
 
 def trip_stream(trip_records: DataFrame, trip_file_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,23 +190,47 @@ def start_occupancy_changes(spark: SparkSession, readings: str, stations: DataFr
                             out: str) -> list[StreamingQuery]:
     """Occupancy changes kept current while readings stream in.
 
-    Each batch is appended to a reading store (its own folder, so a replay rewrites
-    it); then every station touched by the batch is recomputed from all its stored
-    readings and replaces that station's rows. A late reading therefore updates the
+    Readings are cut into blocks of bins (chunks). Each micro-batch is stored by chunk;
+    for every station it touches, the chunks from the earliest one the batch touches
+    onwards are recomputed from the stored readings, and replace that station's rows
+    of those chunks. The reading before the earliest chunk comes from a small log of
+    each chunk's last reading, so a batch of new readings costs the chunks it touches,
+    not the station's whole history, while a late reading still updates the
     differences of its neighbours in earlier bins.
     """
     f = _folders(out)
-    changes = GroupReplaceLog(f["table"], ["city", "station_id"])
+    keys = ["city", "station_id", "chunk"]
+    changes = GroupReplaceLog(f["table"], keys)
+    lasts_log = GroupReplaceLog(f["lasts"], keys)
     stations = stations.select("city", "station_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snaps = oc.ingest_snapshots(batch)
-        snaps.write.mode("overwrite").parquet(os.path.join(f["store"], f"_batch={batch_id}"))
-        touched = snaps.select("city", "station_id").distinct()
-        stored = (batch.sparkSession.read.parquet(f["store"]).drop("_batch")
-                  .join(touched, ["city", "station_id"], "left_semi"))
-        rows = oc.last_changes(oc.differences(stored, stations))
-        changes.write_groups(rows, touched, batch_id)
+        session = batch.sparkSession
+        fresh = oc.kept_readings(oc.ingest_snapshots(batch), stations)
+        fresh.write.mode("overwrite").partitionBy("chunk").parquet(
+            os.path.join(f["store"], f"_batch={batch_id}"))
+        written = session.read.parquet(os.path.join(f["store"], f"_batch={batch_id}"))
+        first = written.groupBy("city", "station_id").agg(F.min("chunk").alias("_c0"))
+        lowest = first.agg(F.min("_c0")).first()[0]
+        if lowest is None:
+            return
+        stored = (session.read.parquet(f["store"]).drop("_batch")
+                  .where(F.col("chunk") >= lowest)
+                  .join(first, ["city", "station_id"])
+                  .where(F.col("chunk") >= F.col("_c0")).drop("_c0"))
+        previous = lasts_log.read(session)
+        carry = None
+        if previous is not None:
+            carry = (previous.join(first, ["city", "station_id"])
+                     .where(F.col("chunk") < F.col("_c0"))
+                     .groupBy("city", "station_id")
+                     .agg(F.max_by("_last", "chunk").alias("_last"), F.max("chunk").alias("chunk")))
+        diffs = oc.differences(stored, stations, carry=carry)
+        rows = (diffs.where(F.col("d") != 0).groupBy(*keys, "index")
+                .agg(F.max_by("d", F.struct("ts", "source_order")).cast("int").alias("change")))
+        groups = stored.select(*keys).distinct()
+        changes.write_groups(rows, groups, batch_id)
+        lasts_log.write_groups(oc.chunk_lasts(stored), groups, batch_id)
 
     q = (read_stream(spark, readings).writeStream.option("checkpointLocation", f["checkpoint"])
          .foreachBatch(on_batch).trigger(availableNow=True).start())
@@ -214,7 +238,8 @@ def start_occupancy_changes(spark: SparkSession, readings: str, stations: DataFr
 
 
 def occupancy_result(spark: SparkSession, out: str) -> DataFrame:
-    return GroupReplaceLog(_folders(out)["table"], ["city", "station_id"]).read(spark)
+    rows = GroupReplaceLog(_folders(out)["table"], ["city", "station_id", "chunk"]).read(spark)
+    return rows.select("city", "index", "station_id", "change")
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

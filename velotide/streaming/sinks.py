@@ -54,9 +54,9 @@ class GroupReplaceLog:
             return None
         log = spark.read.parquet(self.path)
         last = Window.partitionBy(*self.group)
-        return (log.withColumn("_last", F.max("_batch").over(last))
-                .where((F.col("_batch") == F.col("_last")) & ~F.col("_marker"))
-                .drop("_batch", "_last", "_marker"))
+        return (log.withColumn("_latest_batch", F.max("_batch").over(last))
+                .where((F.col("_batch") == F.col("_latest_batch")) & ~F.col("_marker"))
+                .drop("_batch", "_latest_batch", "_marker"))
 
 
 def _has_batches(path: str) -> bool:
