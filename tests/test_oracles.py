@@ -12,7 +12,8 @@ from tests.oracle_compare import compare, duck
 
 SQL_MODULES = ("trips_sql", "stations_sql", "flows_sql", "demand_sql", "occupancy_sql",
                "weather_sql")
-PLAN_MODULES = ("trips", "stations", "flows", "demand", "occupancy", "weather", "exports")
+PLAN_MODULES = ("trips", "stations", "flows", "demand", "occupancy", "weather", "exports",
+                "streams")
 
 
 def _pairs():

@@ -122,3 +122,7 @@ ev AS (
 SELECT provider, day, station, CAST(sum(s) AS BIGINT) AS n_started,
        CAST(sum(e) AS BIGINT) AS n_ended, CAST(sum(e) - sum(s) AS BIGINT) AS net
 FROM ev WHERE station IS NOT NULL AND station <> '' GROUP BY provider, day, station"""
+
+STREAMING_DEMAND_COUNTS_SQL = f"""
+WITH {BUCKET_COUNTS_CTE}
+SELECT provider, date, station, operation, value FROM bucket_counts"""

@@ -116,3 +116,7 @@ fam_contrib AS (
 SELECT provider, n, split, CAST(idx AS BIGINT) AS "index", station_id,
        CAST(sum(arr) AS BIGINT) AS in_interval, CAST(sum(dep) AS BIGINT) AS out_interval
 FROM fam_contrib GROUP BY provider, n, split, idx, station_id"""
+
+STREAMING_FLOW_COUNTS_SQL = f"""
+WITH {STATION_BINS_CTE}
+SELECT provider, idx AS "index", station_id, in_interval, out_interval FROM station_bins"""

@@ -118,3 +118,7 @@ INGEST_SNAPSHOTS_SQL = """
 SELECT city, tfl_id AS station_id, "timestamp" AS ts, total_docks AS capacity, bikes, ebikes,
        spaces AS empty_slots, reading_row AS source_order
 FROM dock_readings"""
+
+# Streaming jobs end with the batch results.
+STREAMING_SNAPSHOT_INGEST_SQL = INGEST_SNAPSHOTS_SQL
+STREAMING_OCCUPANCY_CHANGES_SQL = OCCUPANCY_CHANGES_SQL

@@ -121,3 +121,6 @@ SELECT provider, CAST(count(*) AS BIGINT) AS total,
        CAST(count(*) FILTER (WHERE cls = 'missing') AS BIGINT) AS missing,
        CAST(count(*) FILTER (WHERE cls = 'valid') AS BIGINT) AS valid
 FROM classed GROUP BY provider"""
+
+# The streaming ingest ends with the batch ingest's table.
+STREAMING_TRIP_INGEST_SQL = INGEST_TRIPS_SQL

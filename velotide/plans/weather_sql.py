@@ -76,3 +76,8 @@ SELECT city, CAST(count(*) AS BIGINT) AS n_failed, list_sort(list(DISTINCT statu
          AS status_codes,
        min(obs_row) AS first_row, max(obs_row) AS last_row
 FROM weather_obs WHERE status_code <> 200 GROUP BY city"""
+
+STREAMING_WEATHER_INGEST_SQL = f"""
+WITH {INGESTED_WEATHER_CTE}
+SELECT city, station_id, time_utc, time_str, temperature, wind_speed, condition, source_order
+FROM ingested_weather"""
