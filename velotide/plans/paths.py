@@ -26,8 +26,8 @@ from velotide.operators import weather as wx
 from velotide.operators import zones as zn
 from velotide.profiles import FLOW_SPLITS, SUBSET_SIZES
 from velotide.session import run_folder
-from velotide.sinks.tables import (read_stored, write_by, write_partitioned, write_snapshots,
-                                   write_trips)
+from velotide.sinks.tables import (read_stored, try_read, write_by, write_partitioned,
+                                   write_snapshots, write_trips)
 from velotide.sources.legacy_lines import legacy_rejects
 from velotide.sources.tables import read_table
 
@@ -53,7 +53,7 @@ class _Store:
             write(frame, path)
             self.written.append((stage, name, path))
             return self.spark.read.schema(frame.schema).parquet(path)
-        if _exists(path):
+        if try_read(self.spark, path) is not None:
             return read_stored(self.spark, path)
         return build()
 
@@ -71,10 +71,6 @@ class _Store:
         return out
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
-
-
 def _plain(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

@@ -7,11 +7,9 @@ a month twice never appends duplicates.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
@@ -44,23 +42,23 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
-def _partition_names(path: str) -> list[str]:
-    """Partition column names from the folder nesting ``name=value/...`` under ``path``."""
-    names = []
-    here = path
-    while True:
-        subdirs = [d for d in os.listdir(here) if "=" in d and os.path.isdir(os.path.join(here, d))]
-        if not subdirs:
-            return names
-        names.append(subdirs[0].split("=", 1)[0])
-        here = os.path.join(here, subdirs[0])
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there yet. Works on
+    any file system Spark reads (the check is the read itself)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a partitioned table whose writer is not at hand, keeping partition values
     as text (ids and periods such as ``202201`` must not become numbers)."""
-    inferred = spark.read.parquet(path).schema
-    parts = set(_partition_names(path)) if "://" not in path else set()
-    schema = StructType([StructField(f.name, StringType(), f.nullable) if f.name in parts else f
-                         for f in inferred.fields])
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        schema = spark.read.parquet(path).schema
+    finally:
+        spark.conf.set(key, before)
     return spark.read.schema(schema).parquet(path)

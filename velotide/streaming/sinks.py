@@ -16,6 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velotide.sinks.tables import try_read
+
 
 class UpsertLog:
     def __init__(self, path: str, keys: list[str]):
@@ -25,10 +27,10 @@ class UpsertLog:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite").parquet(os.path.join(self.path, f"_batch={batch_id}")))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not _has_batches(self.path):
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        log = try_read(spark, self.path)
+        if log is None:
             return None
-        log = spark.read.parquet(self.path)
         values = [c for c in log.columns if c not in self.keys and c != "_batch"]
         latest = (log.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v")))
@@ -50,14 +52,10 @@ class GroupReplaceLog:
         self.write(data.unionByName(marker, allowMissingColumns=True), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        if not _has_batches(self.path):
+        log = try_read(spark, self.path)
+        if log is None:
             return None
-        log = spark.read.parquet(self.path)
         last = Window.partitionBy(*self.group)
         return (log.withColumn("_latest_batch", F.max("_batch").over(last))
                 .where((F.col("_batch") == F.col("_latest_batch")) & ~F.col("_marker"))
                 .drop("_batch", "_latest_batch", "_marker"))
-
-
-def _has_batches(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith("_batch=") for n in os.listdir(path))
