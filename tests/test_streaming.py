@@ -115,3 +115,28 @@ def test_occupancy_changes_with_late_readings(spark, base, sources, tmp_path):
     _run_in_steps(lambda: jobs.start_occupancy_changes(spark, src.folder, cat, out), [(src, 2)])
     got = jobs.occupancy_result(spark, out)
     _same(got, occupancy.occupancy_changes(spark, base))
+
+
+def test_logs_compact_without_changing_results(spark, tmp_path):
+    from velotide.streaming.sinks import GroupReplaceLog, UpsertLog
+
+    upserts = UpsertLog(str(tmp_path / "upserts"), ["k"], compact_every=2)
+    groups = GroupReplaceLog(str(tmp_path / "groups"), ["g"], compact_every=2)
+    want_up: dict[str, int] = {}
+    want_groups: dict[str, list[int]] = {}
+    for batch_id in range(7):
+        rows = [(f"k{(batch_id * 3 + j) % 5}", batch_id * 10 + j) for j in range(3)]
+        upserts.append(spark.createDataFrame(rows, "k string, v int"), batch_id)
+        want_up.update(dict(rows))
+        g = f"g{batch_id % 3}"
+        values = list(range(batch_id % 2))  # some recomputed groups end up empty
+        groups.write_groups(spark.createDataFrame([(g, v) for v in values], "g string, v int"),
+                            spark.createDataFrame([(g,)], "g string"), batch_id)
+        want_groups[g] = values
+        got_up = {r["k"]: r["v"] for r in upserts.read(spark).collect()}
+        assert got_up == want_up
+        got_groups: dict[str, list[int]] = {}
+        for r in groups.read(spark).collect():
+            got_groups.setdefault(r["g"], []).append(r["v"])
+        assert got_groups == {k: v for k, v in want_groups.items() if v}
+    assert os.path.isdir(str(tmp_path / "upserts_compacted"))

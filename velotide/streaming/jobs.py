@@ -133,7 +133,7 @@ def start_weather_ingest(spark: SparkSession, weather_obs: str, out: str) -> lis
                                    "obs_row"), F.col("obs_row")).alias("o")))
     log = UpsertLog(f["table"], ["city", "obs_id", "valid_time_gmt"])
     q1 = (best.writeStream.outputMode("update").option("checkpointLocation", f["checkpoint"])
-          .foreachBatch(lambda df, i: log.write(df.select("city", "obs_id", "valid_time_gmt", "o"), i))
+          .foreachBatch(lambda df, i: log.append(df.select("city", "obs_id", "valid_time_gmt", "o"), i))
           .trigger(availableNow=True).start())
     failed = obs.where(F.col("status_code") != 200).select("obs_row", "city", "status_code")
     q2 = (failed.writeStream.format("parquet").option("path", f["failed"])
@@ -156,7 +156,7 @@ def start_demand_counts(spark: SparkSession, records: str, lines: str, out: str)
     counts = dm.bucket_counts(trips)
     log = UpsertLog(f["table"], ["provider", "date", "station", "operation"])
     q = (counts.writeStream.outputMode("update").option("checkpointLocation", f["checkpoint"])
-         .foreachBatch(log.write).trigger(availableNow=True).start())
+         .foreachBatch(log.append).trigger(availableNow=True).start())
     return [q]
 
 
@@ -178,7 +178,7 @@ def start_flow_counts(spark: SparkSession, records: str, lines: str, stations: D
     counts = fl.station_bins(binned)
     log = UpsertLog(f["table"], ["provider", "index", "station_id"])
     q = (counts.writeStream.outputMode("update").option("checkpointLocation", f["checkpoint"])
-         .foreachBatch(log.write).trigger(availableNow=True).start())
+         .foreachBatch(log.append).trigger(availableNow=True).start())
     return [q]
 
 
