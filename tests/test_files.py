@@ -197,3 +197,25 @@ def test_frames_zones_and_features_round_trip(spark, base, tmp_path):
     texts = spark.read.text(str(tmp_path / "geo")).collect()
     counts = {r["provider"]: len(json.loads(r["value"])["features"]) for r in texts}
     assert counts == dict(cat.groupBy("provider").count().collect())
+
+
+def test_zipped_modern_trip_files(spark, base, tmp_path):
+    records = read_table(spark, base, "trip_records")
+    cols = ["ride_id", "rideable_type", "started_at", "ended_at", "start_station_id",
+            "start_station_name", "end_station_id", "end_station_name", "member_casual"]
+    files: dict[str, list] = {}
+    for r in records.select("source_file", *cols).collect():
+        files.setdefault(r["source_file"], []).append(r)
+    for i, (name, rows) in enumerate(sorted(files.items())):
+        # Every other file puts its columns in another order, adds a column, and names
+        # one column as an older header did.
+        order = cols if i % 2 == 0 else list(reversed(cols)) + ["bike_colour"]
+        header = ["tripid" if c == "ride_id" and i % 2 else c for c in order]
+        lines = [",".join(header)]
+        for r in rows:
+            lines.append(",".join(_field(r[c]) if c in r.asDict() else '"red"' for c in order))
+        with zipfile.ZipFile(tmp_path / f"{i}.zip", "w") as z:
+            z.writestr(name, "\n".join(lines) + "\n")
+    raw = src.read_trip_archives(spark, str(tmp_path / "*.zip"))
+    got = src.trip_rows_from_lines(raw, header_map={"tripid": "ride_id"})
+    assert spark_rows(got, 6) == spark_rows(records.select(got.columns), 6)

@@ -3,7 +3,8 @@
 Each reader returns a DataFrame with the columns of one stored table, so the
 operators run the same on files fresh from a provider and on the Parquet tables:
 
-- zipped monthly trip archives -> raw CSV lines (``trip_file_lines``),
+- zipped monthly trip archives -> raw CSV lines (``trip_file_lines``), and modern-layout
+  lines -> ``trip_records`` rows bound by each file's own header,
 - trip CSV files with the modern header -> ``trip_records``,
 - dock snapshot, station history and system summary CSV files,
 - station feeds, fleet statistics and weather responses as JSON,
@@ -128,6 +129,55 @@ def read_trip_csv(spark: SparkSession, paths: str | list[str],
 NULL_MARK = "\u0000"
 
 
+def trip_rows_from_lines(lines: DataFrame, header_map: dict[str, str] | None = None,
+                         max_fields: int = 32) -> DataFrame:
+    """Raw lines of modern-layout trip files (``file_name, line_no, text``, as
+    ``read_trip_archives`` gives them) as ``trip_records`` rows.
+
+    Each file is read by its own header (line 0), so files whose columns come in
+    another order, or carry extra columns, bind by name; ``header_map`` renames header
+    names of older years to the modern ones. Lines equal to their file's header are
+    skipped. Quoted empty fields stay empty text, bare empty fields are null.
+    """
+    schema = ", ".join(f"f{i} STRING" for i in range(max_fields))
+    opts = {"nullValue": NULL_MARK}
+
+    def fields(text: Column) -> Column:
+        parsed = F.from_csv(text, schema, opts)
+        return F.array(*[parsed[f"f{i}"] for i in range(max_fields)])
+
+    names = fields(F.col("text"))
+    if header_map:
+        mapping = F.create_map(*[F.lit(x) for kv in header_map.items() for x in kv])
+        names = F.transform(names, lambda h: F.coalesce(F.element_at(mapping, h), h))
+    headers = (lines.where(F.col("line_no") == 0)
+               .select("file_name", names.alias("_names"), F.col("text").alias("_header")))
+    data = (lines.where(F.col("line_no") > 0)
+            .join(F.broadcast(headers), "file_name")
+            .where(F.col("text") != F.col("_header"))
+            .select("file_name", "_names", fields(F.col("text")).alias("_values")))
+
+    def pick(name: str) -> Column:
+        pos = F.array_position(F.col("_names"), name).cast("int")
+        return F.when(pos > 0, F.element_at(F.col("_values"), pos))
+
+    return data.select(
+        pick("ride_id").alias("ride_id"),
+        provider_of_file(F.col("file_name")).alias("provider"),
+        F.col("file_name").alias("source_file"),
+        pick("rideable_type").alias("rideable_type"),
+        pick("started_at").alias("_started"), pick("ended_at").alias("_ended"),
+        pick("start_station_id").alias("start_station_id"),
+        pick("start_station_name").alias("start_station_name"),
+        pick("end_station_id").alias("end_station_id"),
+        pick("end_station_name").alias("end_station_name"),
+        pick("member_casual").alias("member_casual")).select(
+        "ride_id", "provider", "source_file", "rideable_type",
+        _ts("_started").alias("started_at"), _ts("_ended").alias("ended_at"),
+        "start_station_id", "start_station_name", "end_station_id", "end_station_name",
+        "member_casual")
+
+
 def _csv(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
     """CSV with a header, every column as text."""
     return (spark.read.option("header", True).option("inferSchema", False)
