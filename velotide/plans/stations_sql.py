@@ -172,3 +172,14 @@ SELECT version_row, city, ucl_id, curr_size,
        updated_dt,
        (bad_lon AND prev_lon IS NOT NULL) OR (bad_lat AND prev_lat IS NOT NULL) AS repaired
 FROM prev"""
+
+GEOJSON_EXPORT_SQL = f"""
+WITH {FEED_CATALOGUE_CTE}
+SELECT provider, station_key,
+       CAST(to_json({{'type': 'Feature',
+                      'geometry': {{'type': 'Point', 'coordinates': [lon, lat]}},
+                      'properties': {{'station_key': station_key, 'name': name,
+                                      'capacity': capacity, 'region_id': region_id,
+                                      'short_name': short_name, 'legacy_id': legacy_id,
+                                      'external_id': external_id}}}}) AS VARCHAR) AS feature
+FROM feed_catalogue"""
