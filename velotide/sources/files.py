@@ -153,7 +153,7 @@ def trip_rows_from_lines(lines: DataFrame, header_map: dict[str, str] | None = N
     headers = (lines.where(F.col("line_no") == 0)
                .select("file_name", names.alias("_names"), F.col("text").alias("_header")))
     data = (lines.where(F.col("line_no") > 0)
-            .join(F.broadcast(headers), "file_name")
+            .join(headers, "file_name")
             .where(F.col("text") != F.col("_header"))
             .select("file_name", "_names", fields(F.col("text")).alias("_values")))
 
