@@ -34,9 +34,11 @@ def legacy_lines(lines: DataFrame) -> DataFrame:
     """Lines with their header attached, parsed fields and a status column."""
     headers = (lines.where(F.col("line_no") == 0)
                .select("file_name", F.col("text").alias("_header")))
+    # The parse runs inside a generator: filters on the parsed fields cannot be pushed
+    # below it, so each line is parsed once instead of once per condition and field.
+    parsed = F.inline(F.array(F.struct(F.from_csv(F.col("text"), _CSV_SCHEMA).alias("_f"))))
     df = (lines.join(headers, "file_name", "left")
-          .select("line_id", "file_name", "line_no", "text", "_header",
-                  F.from_csv(F.col("text"), _CSV_SCHEMA).alias("_f")))
+          .select("line_id", "file_name", "line_no", "text", "_header", parsed))
     return _tag(df)
 
 
