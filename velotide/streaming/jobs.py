@@ -56,8 +56,10 @@ def trip_stream(trip_records: DataFrame, trip_file_lines: DataFrame) -> tuple[Da
         "ride_id", "provider", period_of_file(F.col("source_file")).alias("period"),
         F.col("started_at").alias("start_time"), F.col("ended_at").alias("stop_time"),
         "start_station_id", F.col("end_station_id").alias("stop_station_id"))
+    # Parsed inside a generator so each line is parsed once (see legacy_lines).
+    parsed = F.inline(F.array(F.struct(F.from_csv(F.col("text"), _CSV_SCHEMA).alias("_f"))))
     lines = (trip_file_lines.where(F.col("text") != LEGACY_HEADER)
-             .withColumn("_f", F.from_csv(F.col("text"), _CSV_SCHEMA))
+             .select("*", parsed)
              .withColumn("start_time", F.expr("try_cast(_f.f1 AS TIMESTAMP_NTZ)"))
              .withColumn("stop_time", F.expr("try_cast(_f.f2 AS TIMESTAMP_NTZ)"))
              .withColumn("reason", F.when(~F.col("text").rlike(FIFTEEN_FIELDS), "fields")
