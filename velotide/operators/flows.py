@@ -183,3 +183,15 @@ def bin_documents(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",)
     return (per_station.groupBy(*group_cols, "index")
             .agg(F.count(F.lit(1)).alias("n_stations"),
                  F.map_from_entries(F.collect_list(entry)).alias("stations")))
+
+
+def daily_od(trips: DataFrame) -> DataFrame:
+    """Trips and mean duration per (provider, day of start, origin, destination), for
+    trips with both station ids. A hash aggregation with map-side combining, so a busy
+    pair is summed in pieces."""
+    return (trips.where(F.col("start_station_id").isNotNull()
+                        & F.col("stop_station_id").isNotNull())
+            .groupBy("provider", F.to_date("start_time").alias("day"), "start_station_id",
+                     "stop_station_id")
+            .agg(F.count(F.lit(1)).alias("n_trips"),
+                 F.avg("duration_s").alias("mean_duration_s")))

@@ -66,3 +66,9 @@ def write_flow_family(family: DataFrame, out: str) -> None:
     """Write each variant under its own provider, size and split folder."""
     (family.repartition(*FAMILY_KEYS).write.mode("overwrite")
      .partitionBy(*FAMILY_KEYS).parquet(out))
+
+
+def od_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The daily origin-destination matrix of the ingested trips: trips and mean
+    duration per provider, day, origin and destination."""
+    return fl.daily_od(inputs.trips(spark, base))

@@ -120,3 +120,11 @@ FROM fam_contrib GROUP BY provider, n, split, idx, station_id"""
 STREAMING_FLOW_COUNTS_SQL = f"""
 WITH {STATION_BINS_CTE}
 SELECT provider, idx AS "index", station_id, in_interval, out_interval FROM station_bins"""
+
+OD_DAILY_COUNTS_SQL = f"""
+WITH {PARSED_TRIPS_CTE}
+SELECT provider, CAST(start_time AS DATE) AS day, start_station_id, stop_station_id,
+       CAST(count(*) AS BIGINT) AS n_trips, avg(duration_s) AS mean_duration_s
+FROM ingested_trips
+WHERE start_station_id IS NOT NULL AND stop_station_id IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
