@@ -10,8 +10,9 @@ from velotide.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", app_name="velotide-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    session = build_session("local[4]", app_name="velotide-tests", shuffle_partitions=8,
+                            checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 

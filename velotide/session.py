@@ -1,14 +1,11 @@
 """Session construction and shared output locations.
 
 Jobs that cut lineage or write intermediate tables use the folder named by
-``spark.checkpoint.dir``. On a cluster that setting must point at shared storage; a
-local session without it gets a private temporary folder so tests can run.
+``spark.checkpoint.dir``. On a cluster that setting must point at shared storage.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,7 +15,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, app_name: str = "velotide",
                   shuffle_partitions: int | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the operators assume.
 
     Times are naive wall-clock values (``TIMESTAMP_NTZ``); the session zone is UTC so
@@ -43,6 +41,8 @@ def build_session(master: str | None = None, app_name: str = "velotide",
                .config("spark.log.structuredLogging.enabled", "false"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -50,33 +50,19 @@ def build_session(master: str | None = None, app_name: str = "velotide",
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints and intermediate tables, from ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``. Only a local session may fall back to a fresh
-    temporary folder, which is then recorded in the session so later calls agree.
+    Executors write there and the driver reads it back, so on a cluster it must be
+    storage that all of them reach. Without the setting this raises ``RuntimeError``.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        if root.startswith("file:"):
-            root = root[len("file:"):]
-        return root
-    if not _is_local(spark):
+    root = spark.conf.get(CHECKPOINT_KEY, None)
+    if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs")
-    root = tempfile.mkdtemp(prefix="velotide-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+            "spark.checkpoint.dir is not set; point it at shared storage when the session starts")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder under the checkpoint root for one run of ``job``."""
-    path = os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A path under the checkpoint root that no other run of ``job`` uses."""
+    return f"{checkpoint_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
