@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.llm import decontamination, language_id, mixing, sharding, simhash, url_filter
+from velotide.llm import (decontamination, language_id, mixing, neighbours, sharding, simhash,
+                          toxicity, url_filter)
 from velotide.llm.storage import Workspace
 
 
@@ -64,3 +65,23 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a copy or an edited copy of a benchmark item, with its score."""
     return decontamination.find_leaks(_read(spark, base_dir, "documents"),
                                       _read(spark, base_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document, with the sentences that cause it.
+
+    The labels of the held-out third are never learned from.
+    """
+    documents = _read(spark, base_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, _read(spark, base_dir, "labels").where(~_held_out(3, 1)))
+    return documents.select("doc_id", _held_out(3, 1).alias("held_out"),
+                            toxicity.toxicity_column(model).alias("found")).select(
+        "doc_id", "held_out", "found.score",
+        (F.col("found.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "found.offending")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector, by cosine."""
+    vectors = _read(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))

@@ -114,6 +114,15 @@ def find_words(data: np.ndarray, borders: np.ndarray, separators: bytes = SPACE)
     return Words(start, end, hashes, np.searchsorted(start, borders))
 
 
+def stems(data: np.ndarray, words: Words, length: int) -> np.ndarray:
+    """Hash of the first ``length`` bytes of each word; shorter words give their own hash."""
+    total = np.full(len(words.start), length, np.uint64)
+    for i in range(length):
+        at = np.minimum(words.start + i, len(data) - 1)
+        total = total * _BASE + _byte_values()[data[at]]
+    return np.where(words.end - words.start > length, mix(total), words.hash)
+
+
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
     """Hash of each run of ``k`` words, by its first word (runs may cross text borders)."""
     n = len(words) - k + 1
