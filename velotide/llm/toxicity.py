@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from velotide.llm.words import PUNCTUATION, SPACE, find_words, stems, text_slices
 
 #: Labelled documents to learn from, at most; they are chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 5000
 THRESHOLD = 0.7
 _FEATURE_BITS = 18
 #: Features of fewer training documents get no weight.
@@ -105,26 +105,31 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS
     bias = -7.0
     if not len(rows):
         return ToxicityModel(np.zeros(1 << _FEATURE_BITS, np.float32), bias)
-    sizes = rows["feature"].map(len).to_numpy()
+    toxic = rows["toxic"].to_numpy() == 1
+    sizes, sentences = (rows[c].map(len).to_numpy() for c in ("feature", "begin"))
     feature = np.concatenate(rows["feature"].tolist())
-    offset = np.repeat(np.cumsum(sizes) - sizes, rows["begin"].map(len))
-    begin = np.concatenate(rows["begin"].tolist()) + offset
-    return _descend(rows["toxic"].to_numpy() == 1, feature, begin,
-                    np.cumsum([0, *rows["begin"].map(len)])[:-1],
-                    np.repeat(np.arange(len(rows)), sizes), bias)
-
-
-def _descend(toxic: np.ndarray, feature: np.ndarray, begin: np.ndarray, first: np.ndarray,
-             owner: np.ndarray, bias: float) -> ToxicityModel:
+    begin = (np.concatenate(rows["begin"].tolist())
+             + np.repeat(np.cumsum(sizes) - sizes, sentences))
+    # Only what is more frequent in toxic documents can speak for toxicity.
+    documents_with = np.zeros((2, 1 << _FEATURE_BITS))
+    for own, label in zip(rows["feature"], toxic):
+        documents_with[int(label), np.unique(own)] += 1
+    share = documents_with / np.maximum(np.bincount(toxic, minlength=2), 1)[:, None]
+    used = (documents_with.sum(axis=0) >= _LEAST_DOCUMENTS) & (share[1] > share[0])
+    del rows
+    return _descend(toxic, feature, begin, sentences, used, bias)
+
+
+def _descend(toxic: np.ndarray, feature: np.ndarray, begin: np.ndarray, sentences: np.ndarray,
+             used: np.ndarray, bias: float) -> ToxicityModel:
     """Fit the labels by gradient descent with a step size for each weight.
 
-    ``begin`` is the first feature of each sentence and ``first`` the first sentence of each
+    ``begin`` is the first feature of each sentence and ``sentences`` their number in each
     document. Weights stay at zero or above: harmless words cannot excuse an insult.
     """
-    seen = np.unique(owner.astype(np.int64) << _FEATURE_BITS | feature) & (1 << _FEATURE_BITS) - 1
-    used = np.bincount(seen, minlength=1 << _FEATURE_BITS) >= _LEAST_DOCUMENTS
-    sentence = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(feature))))
-    sentences = np.diff(np.append(first, len(begin)))
+    first = np.cumsum(sentences) - sentences
+    sentence = np.repeat(np.arange(len(begin), dtype=np.int32),
+                         np.diff(np.append(begin, len(feature))))
     live = used[feature]
     column, sentence = (np.cumsum(used) - 1)[feature[live]], sentence[live]
     weight, mean, square = np.zeros((3, int(used.sum())))
