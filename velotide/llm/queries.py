@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.llm import (decontamination, language_id, mixing, neighbours, sharding, simhash,
-                          toxicity, url_filter)
+from velotide.llm import (decontamination, language_id, mixing, neighbours, passage_dedup,
+                          sharding, simhash, suffix_dedup, toxicity, url_filter)
 from velotide.llm.storage import Workspace
 
 
@@ -85,3 +85,13 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector, by cosine."""
     vectors = _read(spark, base_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length and checksum of every document after removing its repeated 400-byte strings."""
+    return suffix_dedup.repeated_strings(_read(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of documents that share a passage of fifty words or more, nearly or exactly."""
+    return passage_dedup.near_duplicate_passages(_read(spark, base_dir, "documents"))
