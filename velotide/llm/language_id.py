@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
-_SLICE_CHARS = 1 << 20
+_SLICE_CHARS = 1 << 17
 _BITS = 21
 _UNUSED = (1 << _BITS) - 1
 
@@ -54,7 +54,8 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _text_runs(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Texts in runs of about a million characters; null becomes empty."""
+    """Texts in runs of about 130,000 characters; null becomes empty."""
+    pa.default_memory_pool().release_unused()  # what the last batch of texts took
     run: list[str] = []
     size = first = 0
     for i, text in enumerate(texts):

@@ -66,6 +66,7 @@ def fingerprint_column(text: str = "text", shingle_words: int = SHINGLE_WORDS):
     words is one shingle; a text without words, or null, has fingerprint zero.
     """
     def compute(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # what the last batch of texts took
         return pa.array((_fingerprint(t.as_py(), shingle_words) for t in texts), pa.int64(),
                         size=len(texts))
 

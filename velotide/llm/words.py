@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SPACE = b" \t\n\r\x0b\x0c"
 PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
@@ -63,6 +63,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES
     Yields the first row, the bytes of the run and the borders of its texts (one more than
     there are texts). A null text has no bytes. Long texts stay whole.
     """
+    pa.default_memory_pool().release_unused()  # what the last batch of texts took
     column = texts.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
