@@ -106,7 +106,7 @@ def plan_probes(sample: np.ndarray, total: int, max_bits: int = MAX_BITS
     principle lets go unprobed are left out.
     """
     plans = []
-    size = max(len(sample), 1)
+    size, total = max(len(sample), 1), max(total, 1)
     for m in range(1, max_bits + 2):
         masks = _group_bits(sample, m)
         spare = max_bits - m + 1
