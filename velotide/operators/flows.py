@@ -72,10 +72,8 @@ def station_bins(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",))
     """Arrivals and spilling departures per (group, bin, station), positive rows only.
 
     Each trip emits one arrival contribution and, when it spills, one departure
-    contribution; one aggregation sums both. Contributions are partitioned by
-    (group, bin), so per-bin summaries downstream (frames) need no further shuffle;
-    a 10-minute bin is bounded by time, so even a very hot station is spread over
-    its bins.
+    contribution; one aggregation sums both, first inside each task, so only counts
+    are shuffled.
     """
     arrival = F.struct(F.col("arrival_index").alias("index"),
                        F.col("stop_station_id").alias("station_id"),
@@ -85,7 +83,6 @@ def station_bins(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",))
                          F.lit(0).alias("i"), F.lit(1).alias("o"))
     contrib = F.when(F.col("spills"), F.array(arrival, departure)).otherwise(F.array(arrival))
     return (binned.select(*group_cols, F.inline(contrib))
-            .repartition(*group_cols, "index")
             .groupBy(*group_cols, "index", "station_id")
             .agg(F.sum("i").cast("long").alias("in_interval"),
                  F.sum("o").cast("long").alias("out_interval")))
@@ -135,7 +132,10 @@ def select_variant_trips(trips: DataFrame, selections: DataFrame, ranges: list[t
                                 tg.ntz(b).alias("t_max")) for name, a, b in ranges])
     inside = F.filter(splits, lambda r: (F.col("start_time") >= r["t0"])
                       & (F.col("stop_time") < r["t_max"]))
+    # The widest span reaches the scan as a filter; the array cannot.
     ranged = (trips.where(F.col("duration_s") >= min_seconds)
+              .where((F.col("start_time") >= tg.ntz(min(a for _, a, _ in ranges)))
+                     & (F.col("stop_time") < tg.ntz(max(b for _, _, b in ranges))))
               .select("*", F.explode(inside).alias("_r"))
               .select("*", "_r.split", "_r.t0").drop("_r"))
     start_sel = selections.select("provider", "n", F.col("station_key").alias("start_station_id"))
@@ -153,10 +153,8 @@ def bin_documents(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",)
     ``station -> {started: {in_interval, out_interval}, ended: {origin: n_bikes}}``.
 
     Each trip emits an arrival (at its destination, with its origin) and, when it
-    spills, a departure (at its origin). The contributions are shuffled once, by
-    (group, bin); the per-origin, per-station and per-bin aggregations then all run
-    on that partitioning without another exchange. A 10-minute bin holds the trips of
-    ten minutes, so no partition grows with the length of the history.
+    spills, a departure (at its origin). They are summed per origin inside each task
+    before anything is shuffled; the station and bin maps then gather counts only.
     """
     arrival = F.struct(F.col("arrival_index").alias("index"),
                        F.col("stop_station_id").alias("station_id"),
@@ -168,7 +166,6 @@ def bin_documents(binned: DataFrame, group_cols: tuple[str, ...] = ("provider",)
                          F.lit(0).alias("a"), F.lit(1).alias("d"))
     contrib = F.when(F.col("spills"), F.array(arrival, departure)).otherwise(F.array(arrival))
     per_origin = (binned.select(*group_cols, F.inline(contrib))
-                  .repartition(*group_cols, "index")
                   .groupBy(*group_cols, "index", "station_id", "origin")
                   .agg(F.sum("a").cast("long").alias("n_arr"),
                        F.sum("d").cast("long").alias("n_dep")))

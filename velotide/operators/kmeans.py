@@ -19,7 +19,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,9 +27,6 @@ from pyspark.sql import functions as F
 from velotide.profiles import KMEANS_MAX_ITER, KMEANS_RESTARTS, KMEANS_SEED
 
 
-# Largest group (distinct positions) whose positions may travel as one row.
-MAX_LOCAL_POSITIONS = 50_000
-
 # Positions per task in an iteration; every position meets starts x k centres.
 POSITIONS_PER_TASK = 20_000
 
@@ -98,98 +94,13 @@ def _assign(pos: DataFrame, centres: DataFrame, group: str) -> DataFrame:
 
 
 def kmeans(points: DataFrame, group: str, k: int, restarts: int = KMEANS_RESTARTS,
-           max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED,
-           max_local_positions: int = MAX_LOCAL_POSITIONS) -> DataFrame:
+           max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED) -> DataFrame:
     """Best k-means partition per group of ``points`` (group, lon, lat, ...).
 
     Returns one row per distinct (group, lon, lat) with its ``zone`` (0-based int) and
-    the zone's centroid ``cx``, ``cy``.
-
-    When every group has at most ``max_local_positions`` distinct positions the
-    restarts run in parallel, each as one task (:func:`kmeans_by_restart`);
-    beyond that bound the iterations run as distributed jobs
-    (:func:`kmeans_iterative`).
-    """
-    largest = (_positions(points, group).groupBy(group).count()
-               .agg(F.max("count")).first()[0]) or 0
-    if largest <= max_local_positions:
-        return kmeans_by_restart(points, group, k, restarts, max_iter, seed)
-    return kmeans_iterative(points, group, k, restarts, max_iter, seed)
-
-
-def _lloyd(x: np.ndarray, w: np.ndarray, k: int, seed: int, run: int,
-           max_iter: int) -> tuple[np.ndarray, np.ndarray, float, bool]:
-    """One k-means run from ``k`` random distinct positions; labels, centres, sse."""
-    rng = np.random.default_rng([seed, run])
-    centres = x[rng.choice(len(x), size=k, replace=False)].copy()
-    labels = None
-    converged = False
-    for _ in range(max_iter):
-        d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        new = d2.argmin(axis=1)
-        if labels is not None and np.array_equal(new, labels):
-            converged = True
-            break
-        labels = new
-        for z in range(k):
-            members = labels == z
-            if members.any():
-                centres[z] = (x[members] * w[members, None]).sum(axis=0) / w[members].sum()
-    d2 = ((x - centres[labels]) ** 2).sum(axis=1)
-    full = len(np.unique(labels)) == k
-    return labels, centres, float((d2 * w).sum()), converged and full
-
-
-def _run_starts(batches, k: int, max_iter: int, seed: int):
-    import pandas as pd
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            x = np.column_stack([np.asarray(row.lons, float), np.asarray(row.lats, float)])
-            w = np.asarray(row.ws, float)
-            kg = min(k, len(x))
-            labels, centres, sse, ok = _lloyd(x, w, kg, seed, int(row.run), max_iter)
-            out.append((row.g, int(row.run), sse, ok, labels.astype("int32").tolist(),
-                        centres[:, 0].tolist(), centres[:, 1].tolist()))
-        yield pd.DataFrame(out, columns=["g", "run", "sse", "ok", "labels", "cx", "cy"])
-
-
-_RUN_SCHEMA = ("g string, run int, sse double, ok boolean, labels array<int>, "
-               "cx array<double>, cy array<double>")
-
-
-def kmeans_by_restart(points: DataFrame, group: str, k: int, restarts: int = KMEANS_RESTARTS,
-                      max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED) -> DataFrame:
-    """Restarts in parallel: one row per (group, start) carries the group's positions.
-
-    The positions of a group are a bounded dimension (checked by the caller); the
-    restarts are the expensive part and spread over ``groups x restarts`` rows.
+    the zone's centroid ``cx``, ``cy``. Raises ``RuntimeError`` if a group has no start that
+    converges within ``max_iter`` iterations with all its zones filled.
     """
-    pos = _positions(points, group)
-    packed = (pos.groupBy(group)
-              .agg(F.sort_array(F.collect_list(F.struct("pid", "lon", "lat", "w"))).alias("p"))
-              .select(F.col(group).alias("g"), F.col("p.pid").alias("pids"),
-                      F.col("p.lon").alias("lons"), F.col("p.lat").alias("lats"),
-                      F.col("p.w").alias("ws")))
-    starts = packed.select("*", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("run"))
-    slots = points.sparkSession.sparkContext.defaultParallelism * 2
-    starts = starts.repartition(max(1, min(restarts * 4, slots)), "g", "run")
-    runs = starts.mapInPandas(lambda b: _run_starts(b, k, max_iter, seed), _RUN_SCHEMA)
-    best = (runs.groupBy("g")
-            .agg(F.min_by(F.struct("labels", "cx", "cy"),
-                          F.struct((~F.col("ok")).alias("bad"), "sse", "run")).alias("b")))
-    chosen = best.join(packed.select("g", "pids"), "g")
-    per_pos = chosen.select(
-        F.col("g").alias(group), F.col("b.cx").alias("_cx"), F.col("b.cy").alias("_cy"),
-        F.inline(F.arrays_zip(F.col("pids").alias("pid"), F.col("b.labels").alias("zone"))))
-    return (per_pos.join(pos, [group, "pid"])
-            .select(group, "lon", "lat", "zone", F.col("_cx")[F.col("zone")].alias("cx"),
-                    F.col("_cy")[F.col("zone")].alias("cy")))
-
-
-def kmeans_iterative(points: DataFrame, group: str, k: int, restarts: int = KMEANS_RESTARTS,
-                     max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED) -> DataFrame:
-    """Distributed Lloyd iterations for groups too large to travel as one row."""
     spark = points.sparkSession
     pos = _positions(points, group).cache()
     n_pos = pos.count()
@@ -228,9 +139,13 @@ def kmeans_iterative(points: DataFrame, group: str, k: int, restarts: int = KMEA
     best: dict[str, tuple[int, _Start]] = {}
     for (g, run), s in starts.items():
         full = s.sizes is not None and len(s.sizes) == len(s.centres)
-        score = (not s.converged, not full, s.sse, run)
+        score = (not (s.converged and full), s.sse, run)
         if g not in best or score < best[g][0]:
             best[g] = (score, run, s)
+    failed = sorted(str(g) for g, (score, _, _) in best.items() if score[0])
+    if failed:
+        raise RuntimeError(f"no k-means start converged within {max_iter} iterations for "
+                           + ", ".join(failed))
     chosen = {(g, run): s for g, (_, run, s) in best.items()}
     assigned = _assign(pos, _centre_frame(spark, chosen, only_active=False), group)
     means = (assigned.groupBy(group, "zone")

@@ -135,7 +135,8 @@ def gap_report(dock_readings: DataFrame, start: datetime = OCCUPANCY_START,
     """Per station: covered and missing slots, repeated and conflicting readings.
 
     A later reading at the same station and time as an earlier one is *repeated* when
-    its counts equal the first reading's, and *conflicting* when its bikes differ.
+    its counts equal any earlier reading's, and *conflicting* when its bikes differ from
+    the first reading's.
     """
     n = tg.n_bins(start, end, width_s)
     r = dock_readings.select("city", F.col("tfl_id").alias("station_id"), "timestamp",
@@ -146,13 +147,10 @@ def gap_report(dock_readings: DataFrame, start: datetime = OCCUPANCY_START,
              .groupBy("city", "station_id", "slot").agg(F.lit(1).alias("_one"))
              .groupBy("city", "station_id").agg(F.count(F.lit(1)).alias("n_slots_covered")))
     w = Window.partitionBy("city", "station_id", "timestamp").orderBy("reading_row")
-    first = {c: F.first(c).over(w) for c in ("bikes", "ebikes", "total_docks", "spaces")}
-    later = F.row_number().over(w) > 1
-    same = (F.col("bikes").eqNullSafe(first["bikes"]) & F.col("ebikes").eqNullSafe(first["ebikes"])
-            & F.col("total_docks").eqNullSafe(first["total_docks"])
-            & F.col("spaces").eqNullSafe(first["spaces"]))
-    flagged = r.select("city", "station_id", (later & same).alias("rep"),
-                       (later & ~F.col("bikes").eqNullSafe(first["bikes"])).alias("con"))
+    alike = Window.partitionBy("city", "station_id", "timestamp", "bikes", "ebikes",
+                               "total_docks", "spaces").orderBy("reading_row")
+    flagged = r.select("city", "station_id", (F.row_number().over(alike) > 1).alias("rep"),
+                       (~F.col("bikes").eqNullSafe(F.first("bikes").over(w))).alias("con"))
     dup = (flagged.groupBy("city", "station_id")
            .agg(F.count_if("rep").alias("n_repeated"), F.count_if("con").alias("n_conflicting")))
     return (dup.join(slots, ["city", "station_id"], "left")

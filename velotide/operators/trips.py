@@ -110,7 +110,7 @@ def identifier_audit(trip_records: DataFrame, trip_file_lines: DataFrame,
 
 
 
-def active_stations_per_day(trips: DataFrame, rsd: float = 0.02) -> DataFrame:
+def active_stations_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per provider and day: approximate distinct active stations and exact trip starts.
 
     A station is active on a day when a trip starts there (by start day) or ends there

@@ -64,7 +64,7 @@ def flow_dataset_family(spark: SparkSession, base: str) -> DataFrame:
 
 def write_flow_family(family: DataFrame, out: str) -> None:
     """Write each variant under its own provider, size and split folder."""
-    (family.repartition(*FAMILY_KEYS).write.mode("overwrite")
+    (family.hint("rebalance", *FAMILY_KEYS).write.mode("overwrite")
      .partitionBy(*FAMILY_KEYS).parquet(out))
 
 

@@ -87,19 +87,17 @@ FROM occ_changes c JOIN sizes s USING (city)"""
 SNAPSHOT_GAP_REPORT_SQL = """
 WITH firsts AS (
   SELECT *,
-    first_value(bikes) OVER w AS b0, first_value(ebikes) OVER w AS e0,
-    first_value(total_docks) OVER w AS t0, first_value(spaces) OVER w AS s0,
-    row_number() OVER w AS rn
+    first_value(bikes) OVER w AS b0,
+    row_number() OVER (PARTITION BY city, tfl_id, "timestamp", bikes, ebikes, total_docks, spaces
+                       ORDER BY reading_row) AS alike
   FROM dock_readings
   WINDOW w AS (PARTITION BY city, tfl_id, "timestamp" ORDER BY reading_row
                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ),
 dups AS (
   SELECT city, tfl_id,
-    count(*) FILTER (WHERE rn > 1 AND bikes IS NOT DISTINCT FROM b0
-                     AND ebikes IS NOT DISTINCT FROM e0 AND total_docks IS NOT DISTINCT FROM t0
-                     AND spaces IS NOT DISTINCT FROM s0) AS n_repeated,
-    count(*) FILTER (WHERE rn > 1 AND bikes IS DISTINCT FROM b0) AS n_conflicting
+    count(*) FILTER (WHERE alike > 1) AS n_repeated,
+    count(*) FILTER (WHERE bikes IS DISTINCT FROM b0) AS n_conflicting
   FROM firsts GROUP BY 1, 2
 ),
 slots AS (

@@ -59,7 +59,7 @@ LEGACY_COLUMNS: tuple[str, ...] = (
 # Zoning.
 DEFAULT_ZONES = 10
 KMEANS_RESTARTS = 100
-KMEANS_MAX_ITER = 300
+KMEANS_MAX_ITER = 30_000
 KMEANS_SEED = 0
 SNAPSHOT_ZONES = 10
 SNAPSHOT_SMALL_ZONE = 5

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from velotide.functions.ids import period_of_file
+from velotide.sources.legacy_lines import CSV_OPTIONS
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CHUNK_ROWS = 10_000
 GROUP_COLS = ("provider", "period")
 
@@ -42,6 +44,7 @@ def write_chunks(rows: DataFrame, out: str, group_cols: tuple[str, ...] = GROUP_
     chunked = assign_chunks(rows, group_cols, max_rows)
     (chunked.repartition(*group_cols, "_chunk").drop("_chunk")
      .write.mode("overwrite").option("header", True).option("maxRecordsPerFile", max_rows)
+     .options(**CSV_OPTIONS, timestampFormat=MICROSECONDS, timestampNTZFormat=MICROSECONDS)
      .partitionBy(*group_cols).csv(out))
 
 
@@ -49,7 +52,7 @@ def chunk_report(spark: SparkSession, out: str, data_columns: list[str],
                  group_cols: tuple[str, ...] = GROUP_COLS) -> DataFrame:
     """Rows and files per group, read back from the written chunks."""
     schema = StructType([StructField(c, StringType()) for c in [*data_columns, *group_cols]])
-    written = spark.read.option("header", True).option("multiLine", True).schema(schema).csv(out)
+    written = spark.read.option("header", True).option("multiLine", True).options(**CSV_OPTIONS).schema(schema).csv(out)
     return (written.select(*group_cols, F.col("_metadata.file_path").alias("_file"))
             .groupBy(*group_cols)
             .agg(F.count(F.lit(1)).alias("n_rows"),

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
-    """Overwrite the partitions of ``path`` that ``df`` holds, one writer per partition
-    value where possible (the repartition keeps file counts proportional to data)."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    """Overwrite the partitions of ``path`` that ``df`` holds. Small partition values share
+    a writer and get one file; large ones are split over several tasks and files."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 

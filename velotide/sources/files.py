@@ -20,6 +20,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velotide.functions.ids import provider_of_file
+from velotide.sources.legacy_lines import CSV_OPTIONS
+
+# Lines of an archive member that are held at once.
+LINES_PER_BATCH = 20_000
 
 LINES_SCHEMA = "file_name string, line_no int, text string"
 
@@ -41,13 +46,17 @@ def _archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     name = member.rsplit("/", 1)[-1]
                     if name.startswith("._"):
                         continue
-                    text = archive.read(member).decode("utf-8-sig")
-                    lines = text.splitlines()
-                    yield pa.RecordBatch.from_pydict(
-                        {"file_name": [name] * len(lines),
-                         "line_no": list(range(len(lines))), "text": lines},
-                        schema=pa.schema([("file_name", pa.string()), ("line_no", pa.int32()),
-                                          ("text", pa.string())]))
+                    # Only a line feed ends a line; names may hold other line separators.
+                    text = io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="\n")
+                    first = 0
+                    while lines := [x.rstrip("\n").removesuffix("\r")
+                                    for x in islice(text, LINES_PER_BATCH)]:
+                        yield pa.RecordBatch.from_pydict(
+                            {"file_name": [name] * len(lines),
+                             "line_no": list(range(first, first + len(lines))), "text": lines},
+                            schema=pa.schema([("file_name", pa.string()), ("line_no", pa.int32()),
+                                              ("text", pa.string())]))
+                        first += len(lines)
 
 
 def read_trip_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -129,8 +138,7 @@ def read_trip_csv(spark: SparkSession, paths: str | list[str],
 NULL_MARK = "\u0000"
 
 
-def trip_rows_from_lines(lines: DataFrame, header_map: dict[str, str] | None = None,
-                         max_fields: int = 32) -> DataFrame:
+def trip_rows_from_lines(lines: DataFrame, header_map: dict[str, str] | None = None) -> DataFrame:
     """Raw lines of modern-layout trip files (``file_name, line_no, text``, as
     ``read_trip_archives`` gives them) as ``trip_records`` rows.
 
@@ -139,8 +147,11 @@ def trip_rows_from_lines(lines: DataFrame, header_map: dict[str, str] | None = N
     names of older years to the modern ones. Lines equal to their file's header are
     skipped. Quoted empty fields stay empty text, bare empty fields are null.
     """
+    # No header has more fields than commas and one.
+    max_fields = (lines.where(F.col("line_no") == 0)
+                  .agg(F.max(F.size(F.split("text", ",")))).first()[0]) or 1
     schema = ", ".join(f"f{i} STRING" for i in range(max_fields))
-    opts = {"nullValue": NULL_MARK}
+    opts = {"nullValue": NULL_MARK, **CSV_OPTIONS}
 
     def fields(text: Column) -> Column:
         parsed = F.from_csv(text, schema, opts)

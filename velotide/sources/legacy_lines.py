@@ -17,6 +17,8 @@ from velotide.profiles import LEGACY_COLUMNS
 # One CSV field: quoted (with "" escapes) or bare; possessive so lines never backtrack.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 FIFTEEN_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{{len(LEGACY_COLUMNS) - 1}}}+$"
+# A quote inside a quoted field is doubled, and a backslash is an ordinary character.
+CSV_OPTIONS = {"escape": '"'}
 _CSV_SCHEMA = ", ".join(f"f{i} STRING" for i in range(len(LEGACY_COLUMNS)))
 
 
@@ -36,7 +38,7 @@ def legacy_lines(lines: DataFrame) -> DataFrame:
                .select("file_name", F.col("text").alias("_header")))
     # The parse runs inside a generator: filters on the parsed fields cannot be pushed
     # below it, so each line is parsed once instead of once per condition and field.
-    parsed = F.inline(F.array(F.struct(F.from_csv(F.col("text"), _CSV_SCHEMA).alias("_f"))))
+    parsed = F.inline(F.array(F.struct(F.from_csv(F.col("text"), _CSV_SCHEMA, CSV_OPTIONS).alias("_f"))))
     df = (lines.join(headers, "file_name", "left")
           .select("line_id", "file_name", "line_no", "text", "_header", parsed))
     return _tag(df)

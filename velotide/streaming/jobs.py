@@ -21,7 +21,7 @@ from velotide.operators import occupancy as oc
 from velotide.operators import weather as wx
 from velotide.operators.trips import with_duration
 from velotide.profiles import LEGACY_COLUMNS
-from velotide.sources.legacy_lines import FIFTEEN_FIELDS, _CSV_SCHEMA
+from velotide.sources.legacy_lines import CSV_OPTIONS, FIFTEEN_FIELDS, _CSV_SCHEMA
 from velotide.sources.tables import table_path
 from velotide.streaming.sinks import GroupReplaceLog, UpsertLog
 
@@ -57,7 +57,7 @@ def trip_stream(trip_records: DataFrame, trip_file_lines: DataFrame) -> tuple[Da
         F.col("started_at").alias("start_time"), F.col("ended_at").alias("stop_time"),
         "start_station_id", F.col("end_station_id").alias("stop_station_id"))
     # Parsed inside a generator so each line is parsed once (see legacy_lines).
-    parsed = F.inline(F.array(F.struct(F.from_csv(F.col("text"), _CSV_SCHEMA).alias("_f"))))
+    parsed = F.inline(F.array(F.struct(F.from_csv(F.col("text"), _CSV_SCHEMA, CSV_OPTIONS).alias("_f"))))
     lines = (trip_file_lines.where(F.col("text") != LEGACY_HEADER)
              .select("*", parsed)
              .withColumn("start_time", F.expr("try_cast(_f.f1 AS TIMESTAMP_NTZ)"))
