@@ -118,16 +118,77 @@ def frames(cities: DataFrame, changes: DataFrame, start: datetime = OCCUPANCY_ST
 WEATHER_TYPE = "struct<condition:string,temperature:double,wind_speed:double>"
 
 
-def documents(frame_rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Frames with a station -> change map; weather is null for snapshot cities."""
+def documents(cities: DataFrame, changes: DataFrame) -> DataFrame:
+    """``dataset`` with the weather field of flow documents, null for snapshot cities."""
+    return dataset(cities, changes).select("city", "index", "date", "n_stations",
+                                           F.lit(None).cast(WEATHER_TYPE).alias("weather"),
+                                           "stations")
+
+
+def dataset(cities: DataFrame, changes: DataFrame, start: datetime = OCCUPANCY_START,
+            end: datetime = OCCUPANCY_END, width_s: int = OCCUPANCY_BIN_SECONDS) -> DataFrame:
+    """Every bin ``0..N-1`` per city with its station -> change map, in one aggregation."""
     maps = (changes.groupBy("city", "index")
             .agg(F.map_from_entries(F.collect_list(F.struct("station_id", "change")))
-                 .alias("stations")))
-    empty = F.create_map().cast("map<string,int>")
-    return (frame_rows.join(maps, ["city", "index"], "left")
-            .select("city", "index", "date", "n_stations",
-                    F.lit(None).cast(WEATHER_TYPE).alias("weather"),
-                    F.coalesce(F.col("stations"), empty).alias("stations")))
+                 .alias("changed")))
+    stations = F.coalesce("changed", F.create_map().cast("map<string,int>"))
+    return (tg.spine(cities.select("city").distinct(), tg.n_bins(start, end, width_s))
+            .join(maps, ["city", "index"], "left")
+            .select("city", "index",
+                    tg.iso_label(tg.bin_start(start, width_s, F.col("index"))).alias("date"),
+                    F.size(stations).cast("long").alias("n_stations"),
+                    stations.alias("stations")))
+
+
+def hourly_profile(changes: DataFrame, start: datetime = OCCUPANCY_START,
+                   width_s: int = OCCUPANCY_BIN_SECONDS) -> DataFrame:
+    """Number and mean of the changes per city, station and hour of the bin's label."""
+    return (changes.groupBy("city", "station_id",
+                            F.hour(tg.bin_start(start, width_s, F.col("index"))).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_changes"), F.avg("change").alias("mean_change")))
+
+
+def outage_spells(snapshots: DataFrame) -> DataFrame:
+    """Unbroken runs of readings without a bike (``empty``) or without a free dock (``full``).
+
+    Of several readings at one station and time the last in source order counts. A run lasts
+    until the station's next reading in another state (``ended_at``, null if none came).
+    A station's readings are numbered and compared month by month, each month carrying on
+    from the one before; only the readings where a state changes are then sorted together.
+    """
+    station = ["city", "station_id"]
+    r = (snapshots.where(F.col("bikes").isNotNull()).groupBy(*station, "ts")
+         .agg(F.max_by(F.struct("bikes", "ebikes", "empty_slots"), "source_order").alias("r"))
+         .select(*station, "ts", F.trunc("ts", "month").alias("month"),
+                 ((F.col("r.bikes") == 0) & (F.coalesce("r.ebikes", F.lit(0)) == 0))
+                 .alias("empty"),
+                 F.coalesce(F.col("r.empty_slots") <= 0, F.lit(False)).alias("full")))
+    months = Window.partitionBy(*station).orderBy("month")
+    carried = (r.groupBy(*station, "month")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.max_by(F.struct("empty", "full"), "ts").alias("last"))
+               .select(*(F.col(c).alias(f"of_{c}") for c in [*station, "month"]),
+                       (F.sum("n").over(months) - F.col("n")).alias("earlier"),
+                       F.sum("n").over(Window.partitionBy(*station)).alias("total"),
+                       F.lag("last").over(months).alias("last")))
+    within = Window.partitionBy(*station, "month").orderBy("ts")
+    was = lambda state: F.coalesce(F.lag(state).over(within), F.col(f"last.{state}"),
+                                   F.lit(False))
+    state = lambda name: F.struct(F.lit(name).alias("state"), F.col(name).alias("now"),
+                                  was(name).alias("before"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in [*station, "month"]]
+    turns = (r.join(carried, same)
+             .select(*station, "ts", "total",
+                     (F.col("earlier") + F.row_number().over(within)).alias("place"),
+                     F.array(state("empty"), state("full")).alias("states"))
+             .select(*station, "ts", "total", "place", F.inline("states"))
+             .where("now <> before"))
+    later = Window.partitionBy(*station, "state").orderBy("ts")
+    return (turns.withColumn("ended_at", F.lead("ts").over(later))
+            .withColumn("stop", F.coalesce(F.lead("place").over(later), F.col("total") + 1))
+            .where("now")
+            .select(*station, "state", F.col("ts").alias("started_at"), "ended_at",
+                    (F.col("stop") - F.col("place")).alias("n_readings")))
 
 
 def gap_report(dock_readings: DataFrame, start: datetime = OCCUPANCY_START,

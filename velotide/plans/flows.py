@@ -9,7 +9,7 @@ from velotide.functions import timegrid as tg
 from velotide.operators import flows as fl
 from velotide.plans import inputs
 from velotide.plans import stations
-from velotide.profiles import FLOW_BIN_SECONDS, FLOW_END, FLOW_SPLITS, FLOW_START
+from velotide.profiles import FLOW_BIN_SECONDS, FLOW_END, FLOW_SPLITS, FLOW_START, SUBSET_SIZES
 
 
 def binned_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -62,6 +62,13 @@ def flow_dataset_family(spark: SparkSession, base: str) -> DataFrame:
         *FAMILY_KEYS, "index", "station_id", "in_interval", "out_interval")
 
 
+def flow_split_frames(spark: SparkSession, base: str) -> DataFrame:
+    """Every 10-minute frame of each variant of ``flow_dataset_family``, with its number of
+    active stations."""
+    return fl.variant_frames(inputs.feed_catalogue(spark, base), flow_dataset_family(spark, base),
+                             SUBSET_SIZES, [(s.name, s.start, s.end) for s in FLOW_SPLITS])
+
+
 def write_flow_family(family: DataFrame, out: str) -> None:
     """Write each variant under its own provider, size and split folder."""
     (family.hint("rebalance", *FAMILY_KEYS).write.mode("overwrite")

@@ -88,8 +88,7 @@ SELECT c.provider, c.station_key, c.name, c.capacity, c.lon, c.lat,
          || CAST(c.lat AS VARCHAR) || ']}}' AS geometry
 FROM feed_catalogue c JOIN used u ON u.provider = c.provider AND u.station_id = c.station_key"""
 
-FLOW_DATASET_FAMILY_SQL = f"""
-WITH {PARSED_TRIPS_CTE}, {FEED_CATALOGUE_CTE}, {FEED_DISTANCES_CTE}, {NEAREST_CTE},
+FAMILY_CTE = f"""{PARSED_TRIPS_CTE}, {FEED_CATALOGUE_CTE}, {FEED_DISTANCES_CTE}, {NEAREST_CTE},
 family_ranges AS (
   SELECT * FROM (VALUES ('train', TIMESTAMP '2022-01-01', TIMESTAMP '2022-06-03'),
                         ('eval', TIMESTAMP '2022-06-03', TIMESTAMP '2022-07-04')) t(split, t0, t_max)
@@ -112,11 +111,34 @@ fam_contrib AS (
          stop_station_id AS station_id, 1 AS arr, 0 AS dep FROM fam_binned
   UNION ALL
   SELECT provider, n, split, si, start_station_id, 0, 1 FROM fam_binned WHERE spills
-)
+)"""
+
+FLOW_DATASET_FAMILY_SQL = f"""
+WITH {FAMILY_CTE}
 SELECT provider, n, split, CAST(idx AS BIGINT) AS "index", station_id,
        CAST(sum(arr) AS BIGINT) AS in_interval, CAST(sum(dep) AS BIGINT) AS out_interval
 FROM fam_contrib GROUP BY provider, n, split, idx, station_id"""
 
+FLOW_SPLIT_FRAMES_SQL = f"""
+WITH {FAMILY_CTE},
+active AS (
+  SELECT provider, n, split, idx, count(DISTINCT station_id) AS active FROM fam_contrib
+  GROUP BY ALL
+),
+variants AS (
+  SELECT p.provider, s.n, r.split, r.t0, r.t_max
+  FROM (SELECT DISTINCT provider FROM feed_catalogue) p
+  CROSS JOIN (VALUES (10), (20), (40)) s(n) CROSS JOIN family_ranges r
+),
+spine AS (
+  SELECT *, unnest(range(t0, t_max, INTERVAL 10 MINUTE)) AS label FROM variants
+),
+placed AS (SELECT *, date_diff('minute', t0, label) // 10 AS idx FROM spine)
+SELECT v.provider, v.n, v.split, CAST(v.idx AS BIGINT) AS "index",
+       strftime(v.label, '%Y-%m-%dT%H:%M:%S') AS date,
+       CAST(coalesce(a.active, 0) AS BIGINT) AS n_stations
+FROM placed v LEFT JOIN active a USING (provider, n, split, idx)"""
+
 STREAMING_FLOW_COUNTS_SQL = f"""
 WITH {STATION_BINS_CTE}
 SELECT provider, idx AS "index", station_id, in_interval, out_interval FROM station_bins"""

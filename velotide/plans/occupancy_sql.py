@@ -112,6 +112,71 @@ SELECT d.city, d.tfl_id AS station_id, CAST(coalesce(s.covered, 0) AS BIGINT) AS
        CAST(d.n_repeated AS BIGINT) AS n_repeated, CAST(d.n_conflicting AS BIGINT) AS n_conflicting
 FROM dups d LEFT JOIN slots s USING (city, tfl_id)"""
 
+OCCUPANCY_HOURLY_PROFILE_SQL = f"""
+WITH {CHANGES_CTE}
+SELECT c.city, c.station_id, CAST(hour(s.label) AS INT) AS hour,
+       CAST(count(*) AS BIGINT) AS n_changes, avg(c.change) AS mean_change
+FROM occ_changes c JOIN occ_spine s USING (idx) GROUP BY 1, 2, 3"""
+
+OCCUPANCY_SPLIT_DATASETS_SQL = f"""
+WITH {HISTORY_CATALOGUE_CTE},
+splits AS (
+  SELECT * FROM (VALUES ('training', TIMESTAMP '2022-01-01', TIMESTAMP '2022-03-01'),
+                        ('evaluation', TIMESTAMP '2022-03-01', TIMESTAMP '2022-04-01'))
+    t(split, t0, t_max)
+),
+diffs AS (
+  SELECT r.city, s.split, r.tfl_id AS station_id, r."timestamp" AS ts, r.reading_row,
+         greatest(1, CAST(ceil(date_diff('microsecond', s.t0, r."timestamp") / 6e8) AS BIGINT))
+           AS idx,
+         r.bikes - lag(r.bikes) OVER (PARTITION BY r.city, r.tfl_id, s.split
+                                      ORDER BY r."timestamp", r.reading_row) AS d
+  FROM dock_readings r
+  JOIN history_catalogue h ON h.city = r.city AND h.station_id = r.tfl_id
+  JOIN splits s ON r."timestamp" >= s.t0 AND r."timestamp" <= s.t_max - INTERVAL 10 MINUTE
+  WHERE r.bikes IS NOT NULL
+),
+changes AS (
+  SELECT city, split, idx, station_id, CAST(arg_max(d, (ts, reading_row)) AS INT) AS change
+  FROM diffs WHERE d <> 0 GROUP BY ALL
+),
+maps AS (
+  SELECT city, split, idx, count(*) AS n,
+         map(list(station_id ORDER BY station_id), list(change ORDER BY station_id)) AS stations
+  FROM changes GROUP BY ALL
+),
+spine AS (
+  SELECT c.city, s.split, s.t0, unnest(range(s.t0, s.t_max, INTERVAL 10 MINUTE)) AS label
+  FROM (SELECT DISTINCT city FROM history_catalogue) c CROSS JOIN splits s
+),
+placed AS (SELECT *, date_diff('minute', t0, label) // 10 AS idx FROM spine)
+SELECT p.city, p.split, CAST(p.idx AS BIGINT) AS "index",
+       strftime(p.label, '%Y-%m-%dT%H:%M:%S') AS date,
+       CAST(coalesce(m.n, 0) AS BIGINT) AS n_stations, coalesce(m.stations, MAP {{}}) AS stations
+FROM placed p LEFT JOIN maps m USING (city, split, idx)"""
+
+# Numbering all readings and those of one state apart: the difference names the run.
+STATION_OUTAGE_SPELLS_SQL = """
+WITH latest AS (
+  SELECT city, tfl_id, "timestamp" AS ts, bikes, ebikes, spaces FROM dock_readings
+  WHERE bikes IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city, tfl_id, ts ORDER BY reading_row DESC) = 1
+),
+states AS (
+  SELECT city, tfl_id, ts, 'empty' AS state, bikes = 0 AND coalesce(ebikes, 0) = 0 AS active
+  FROM latest
+  UNION ALL SELECT city, tfl_id, ts, 'full', coalesce(spaces <= 0, false) FROM latest
+),
+runs AS (
+  SELECT *, lead(ts) OVER (PARTITION BY city, tfl_id, state ORDER BY ts) AS next_ts,
+         row_number() OVER (PARTITION BY city, tfl_id, state ORDER BY ts)
+         - row_number() OVER (PARTITION BY city, tfl_id, state, active ORDER BY ts) AS run
+  FROM states
+)
+SELECT city, tfl_id AS station_id, state, min(ts) AS started_at, arg_max_null(next_ts, ts) AS ended_at,
+       CAST(count(*) AS BIGINT) AS n_readings
+FROM runs WHERE active GROUP BY city, tfl_id, state, run"""
+
 INGEST_SNAPSHOTS_SQL = """
 SELECT city, tfl_id AS station_id, "timestamp" AS ts, total_docks AS capacity, bikes, ebikes,
        spaces AS empty_slots, reading_row AS source_order

@@ -147,7 +147,7 @@ def run_snapshot_path(spark: SparkSession, base: str, out: str,
                       lambda: oc.last_changes(oc.differences(snaps, cat)),
                       lambda df, p: write_by(df, p, "city"))
     cities = readings.select("city").distinct()
-    s.table("dataset", "frames", lambda: oc.documents(oc.frames(cities, changes), changes),
+    s.table("dataset", "frames", lambda: oc.documents(cities, changes),
             lambda df, p: write_by(df, p, "city"))
     ratio = st.fill_ratio_from_summary(read_table(spark, base, "system_summary"))
     s.table("dataset", "nodes",

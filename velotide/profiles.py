@@ -48,6 +48,11 @@ FLOW_SPLITS: tuple[Split, ...] = (
     Split("eval", datetime(2022, 6, 3), datetime(2022, 7, 4)),
 )
 
+OCCUPANCY_SPLITS: tuple[Split, ...] = (
+    Split("training", datetime(2022, 1, 1), datetime(2022, 3, 1)),
+    Split("evaluation", datetime(2022, 3, 1), datetime(2022, 4, 1)),
+)
+
 # Legacy trip files: the layout's 15 columns in file order.
 LEGACY_COLUMNS: tuple[str, ...] = (
     "tripduration", "starttime", "stoptime", "start station id", "start station name",
