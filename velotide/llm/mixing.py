@@ -91,7 +91,7 @@ def mix(documents: DataFrame, columns: list[str], weights: tuple[int, ...] = WEI
                     (so_far - F.col("n")).alias("start")))
     starts = work.keep(sums.join(passes, F.expr("name <=> source")).drop("source"), "starts")
 
-    def placed(rows: DataFrame) -> DataFrame:
+    def placed(rows: DataFrame, starts: DataFrame = starts) -> DataFrame:
         """Add the words of the source that come before each row."""
         within = Window.partitionBy("rank", "part").orderBy("order", "doc_id").rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
@@ -99,13 +99,14 @@ def mix(documents: DataFrame, columns: list[str], weights: tuple[int, ...] = WEI
                 .withColumn("before", F.col("start") + F.sum("size").over(within) - F.col("size")))
 
     fits = F.col("before") + F.col("size") <= F.col("rest")
-    lines = placed(sizes)
-    gaps = (lines.groupBy("rank").agg(F.first("rest").alias("rest"),
+    gaps = (placed(sizes).groupBy("rank").agg(F.first("rest").alias("rest"),
                                       F.sum(F.when(fits, F.col("size")).otherwise(0)).alias("n"))
             .select("rank", (F.col("rest") - F.col("n")).alias("gap")))
+    # Rows learn their source's gap with their part, so that no task gets a whole source.
+    gaps = work.keep(starts.join(gaps, "rank"), "gaps")
     miss = F.abs(F.col("size") - F.col("gap"))
     nearest = F.min(F.struct(miss.alias("miss"), "order", "doc_id"))
-    fillers = work.keep(lines.where(~fits).join(gaps, "rank").where(miss < F.col("gap"))
+    fillers = work.keep(placed(sizes, gaps).where(~fits & (miss < F.col("gap")))
                         .groupBy("rank").agg(nearest.alias("fill")).withColumnRenamed("rank", "of"),
                         "fillers")
 
