@@ -11,7 +11,7 @@ import pytest
 from tests.oracle_compare import compare, duck
 
 SQL_MODULES = ("trips_sql", "stations_sql", "flows_sql", "demand_sql", "occupancy_sql",
-               "weather_sql")
+               "weather_sql", "datasets_sql")
 PLAN_MODULES = ("trips", "stations", "flows", "demand", "occupancy", "weather", "exports",
                 "streams")
 

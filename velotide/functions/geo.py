@@ -24,7 +24,3 @@ def point_geometry(lon: Column, lat: Column) -> Column:
 
 def point_geometry_json(lon: Column, lat: Column) -> Column:
     return F.to_json(point_geometry(lon, lat))
-
-
-def planar_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    return F.sqrt(F.pow(x2 - x1, 2) + F.pow(y2 - y1, 2))

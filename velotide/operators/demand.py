@@ -34,12 +34,6 @@ def with_calendar(counts: DataFrame) -> DataFrame:
                          F.hour(d).alias("hour"), "station", "operation", "value")
 
 
-def merge_counts(counts: DataFrame) -> DataFrame:
-    """Sum partial counts sharing (provider, date, station, operation)."""
-    return (counts.groupBy("provider", "date", "station", "operation")
-            .agg(F.sum("value").cast("long").alias("value")))
-
-
 def capacity_lookup(counts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every count with its station's capacity and name; ``known`` if found."""
     cat = catalogue.select("provider", F.col("station_key").alias("station"), "capacity", "name",

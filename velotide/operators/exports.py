@@ -28,11 +28,11 @@ def geojson_features(catalogue: DataFrame) -> DataFrame:
                             F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
 
 
-def stations_in_use(catalogue: DataFrame, bins: DataFrame, od: DataFrame) -> DataFrame:
-    """Catalogue rows of stations active in a flow dataset, with a GeoJSON point."""
-    used = (bins.select("provider", F.col("station_id").alias("station_key"))
-            .unionByName(od.select("provider", F.col("start_station_id").alias("station_key")))
-            .distinct())
+def stations_in_use(catalogue: DataFrame, trips: DataFrame) -> DataFrame:
+    """Catalogue rows of the stations at either end of a flow dataset's ``trips``, with a
+    GeoJSON point."""
+    ends = F.explode(F.array("start_station_id", "stop_station_id"))
+    used = trips.select("provider", ends.alias("station_key")).distinct()
     return (catalogue.join(used, ["provider", "station_key"], "left_semi")
             .select("provider", "station_key", "name", "capacity", "lon", "lat",
                     point_geometry_json(F.col("lon"), F.col("lat")).alias("geometry")))
@@ -40,9 +40,13 @@ def stations_in_use(catalogue: DataFrame, bins: DataFrame, od: DataFrame) -> Dat
 
 def node_rows(catalogue: DataFrame, neighbours: DataFrame, zones: DataFrame,
               ratio: DataFrame, group: str, key: str, fields: tuple[str, ...]) -> DataFrame:
-    """Station fields with nearest-first neighbours, zone and the group's fill ratio."""
+    """Station fields with nearest-first neighbours, zone and the group's fill ratio.
+
+    A station that several zones list belongs to the first of them.
+    """
     nb = neighbours.withColumnRenamed("src", key)
-    z = zones.select(group, key, "zone_id")
+    listing = F.struct(F.col("zone_id").try_cast("long"), F.col("zone_id").alias("zone_id"))
+    z = zones.groupBy(group, key).agg(F.min(listing)["zone_id"].alias("zone_id"))
     r = ratio.withColumnRenamed(ratio.columns[0], group)
     return (catalogue.select(group, key, *fields)
             .join(nb, [group, key], "left")
@@ -54,16 +58,10 @@ def node_rows(catalogue: DataFrame, neighbours: DataFrame, zones: DataFrame,
 def flow_documents(spine: DataFrame, weather: DataFrame, bin_docs: DataFrame,
                    start, width_s: int) -> DataFrame:
     """One nested record per provider and bin of ``spine``: date, active stations,
-    weather and the station map (empty for idle bins)."""
+    weather record and the station map (empty for idle bins)."""
     empty = F.create_map().cast(f"map<string,{STATION_ENTRY_TYPE}>")
-    wx = weather.select("provider", "index",
-                        F.when(F.col("condition").isNull() & F.col("temperature").isNull()
-                               & F.col("wind_speed").isNull() & ~F.col("matched"),
-                               F.lit(None).cast(WEATHER_TYPE))
-                        .otherwise(F.struct("condition", "temperature", "wind_speed"))
-                        .alias("weather"))
     return (spine.join(bin_docs, ["provider", "index"], "left")
-            .join(wx, ["provider", "index"], "left")
+            .join(weather.select("provider", "index", "weather"), ["provider", "index"], "left")
             .select("provider", "index",
                     tg.iso_label(tg.bin_start(start, width_s, F.col("index"))).alias("date"),
                     F.coalesce(F.col("n_stations"), F.lit(0)).cast("long").alias("n_stations"),

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotide.profiles import KMEANS_MAX_ITER, KMEANS_RESTARTS, KMEANS_SEED
@@ -45,10 +45,11 @@ def _positions(points: DataFrame, group: str) -> DataFrame:
             .withColumn("pid", F.xxhash64("lon", "lat")))
 
 
-def _initial_centres(pos: DataFrame, group: str, k: int, restarts: int, seed: int) -> DataFrame:
+def _initial_centres(pos: DataFrame, group: str, k: int | Column, restarts: int,
+                     seed: int) -> DataFrame:
     """``min(k, distinct positions)`` random distinct positions per (group, start)."""
     n = Window.partitionBy(group)
-    ranked = (pos.withColumn("_kg", F.least(F.lit(k), F.count(F.lit(1)).over(n)))
+    ranked = (pos.withColumn("_kg", F.least(k if isinstance(k, Column) else F.lit(k), F.count(F.lit(1)).over(n)))
               .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))))
               .withColumn("_r", F.xxhash64(F.lit(seed), F.col("run"), F.col("pid")))
               .withColumn("zone", F.row_number().over(
@@ -93,10 +94,11 @@ def _assign(pos: DataFrame, centres: DataFrame, group: str) -> DataFrame:
                     F.col("m.d2").alias("d2")))
 
 
-def kmeans(points: DataFrame, group: str, k: int, restarts: int = KMEANS_RESTARTS,
+def kmeans(points: DataFrame, group: str, k: int | Column, restarts: int = KMEANS_RESTARTS,
            max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED) -> DataFrame:
     """Best k-means partition per group of ``points`` (group, lon, lat, ...).
 
+    ``k`` is one number for all groups, or an expression of the ``group`` column.
     Returns one row per distinct (group, lon, lat) with its ``zone`` (0-based int) and
     the zone's centroid ``cx``, ``cy``. Raises ``RuntimeError`` if a group has no start that
     converges within ``max_iter`` iterations with all its zones filled.
@@ -154,10 +156,3 @@ def kmeans(points: DataFrame, group: str, k: int, restarts: int = KMEANS_RESTART
     out = assigned.select(group, "lon", "lat", "zone").join(means, [group, "zone"])
     pos.unpersist()
     return out
-
-
-def within_zone_sse(assigned: DataFrame, group: str) -> DataFrame:
-    """Sum of squared planar distances of members to their zone centroid, per group."""
-    d2 = F.pow(F.col("lon") - F.col("cx"), 2) + F.pow(F.col("lat") - F.col("cy"), 2)
-    return assigned.groupBy(group).agg(F.sum(d2).alias("sse"))
-

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.ids import clean_station_id, period_of_file
-from velotide.sources.legacy_lines import legacy_trips_raw
+from velotide.sources.legacy_lines import legacy_ends, legacy_trips_raw
 
 TRIP_COLUMNS = ("ride_id", "provider", "period", "start_time", "stop_time",
                 "start_station_id", "stop_station_id")
@@ -75,40 +75,58 @@ def trip_duration_check(trips: DataFrame) -> DataFrame:
                  F.count_if(F.pmod(d, F.lit(86_400)) < 60).alias("n_short_wrapped")))
 
 
-def identifier_audit(trip_records: DataFrame, trip_file_lines: DataFrame,
-                     station_keys: DataFrame) -> DataFrame:
-    """Classify both ends of every raw trip row: empty, nan (null), missing, valid.
+def _class_counts(ends: DataFrame, known: DataFrame, groups: list[str]) -> DataFrame:
+    """Counts of empty, nan (null), missing and valid values per group.
 
-    Ends are first counted per (provider, id), so the join against the catalogue
-    keys sees one row per distinct id however skewed the trips are.
+    ``ends`` holds each distinct (groups, value) with its count ``n`` and ``known`` the distinct
+    values that are valid, so the join is small however skewed the trips are.
     """
-    modern = trip_records.select(
-        "provider", F.array("start_station_id", "end_station_id").alias("ends"))
-    legacy = legacy_trips_raw(trip_file_lines).select(
-        "provider",
-        F.array(clean_station_id(F.col("start_station_id")),
-                clean_station_id(F.col("stop_station_id"))).alias("ends"))
-    ends = (modern.unionByName(legacy)
-            .select("provider", F.explode("ends").alias("station_key"))
-            .groupBy("provider", "station_key").agg(F.count(F.lit(1)).alias("n")))
-    keys = station_keys.select("provider", "station_key", F.lit(True).alias("_known"))
-    joined = ends.join(keys, ["provider", "station_key"], "left")
-    sk, n = F.col("station_key"), F.col("n")
-    cls = (F.when(sk == "", "empty").when(sk.isNull(), "nan")
+    joined = ends.join(known.withColumn("_known", F.lit(True)), [*groups, "value"], "left")
+    value, n = F.col("value"), F.col("n")
+    cls = (F.when(value == "", "empty").when(value.isNull(), "nan")
            .when(F.col("_known").isNull(), "missing").otherwise("valid"))
-    j = joined.withColumn("cls", cls)
 
     def total(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("cls") == name, n)), F.lit(0)).cast("long")
+        return F.coalesce(F.sum(F.when(F.col("cls") == name, n)), F.lit(0)).cast("long").alias(name)
 
-    return j.groupBy("provider").agg(
-        F.sum(n).cast("long").alias("total"), total("empty").alias("empty"),
-        total("nan").alias("nan"), total("missing").alias("missing"),
-        total("valid").alias("valid"))
+    return (joined.withColumn("cls", cls).groupBy(*groups)
+            .agg(F.sum(n).cast("long").alias("total"),
+                 *map(total, ("empty", "nan", "missing", "valid"))))
 
 
+def identifier_audit(trip_records: DataFrame, trip_file_lines: DataFrame,
+                     station_keys: DataFrame) -> DataFrame:
+    """Classify both ends of every raw trip row: empty, nan (null), missing, valid."""
+    modern = trip_records.select("provider", F.array("start_station_id", "end_station_id").alias("ids"))
+    ends = (modern.unionByName(legacy_ends(trip_file_lines).select("provider", "ids"))
+            .select("provider", F.explode("ids").alias("value"))
+            .groupBy("provider", "value").agg(F.count(F.lit(1)).alias("n")))
+    known = station_keys.select("provider", F.col("station_key").alias("value")).distinct()
+    return _class_counts(ends, known, ["provider"])
 
 
+def station_field_audit(trip_records: DataFrame, trip_file_lines: DataFrame,
+                        dock_stations: DataFrame) -> DataFrame:
+    """Classify both ends of every raw trip row against each feed field it may refer to: trip
+    ids against the feed's ``station_id`` and ``short_name``, trip names against its ``name``.
+
+    The field with the most valid ends is the one that a provider's trip files use.
+    """
+    modern = trip_records.select(
+        "provider", F.array("start_station_id", "end_station_id").alias("ids"),
+        F.array("start_station_name", "end_station_name").alias("names"))
+    pairs = F.concat(F.transform("ids", lambda v: F.struct(F.lit("id").alias("kind"), v.alias("value"))),
+                     F.transform("names", lambda v: F.struct(F.lit("name").alias("kind"), v.alias("value"))))
+    fields = F.when(F.col("kind") == "id", F.array(F.lit("station_id"), F.lit("short_name"))) \
+        .otherwise(F.array(F.lit("name")))
+    ends = (modern.unionByName(legacy_ends(trip_file_lines)).select("provider", F.inline(pairs))
+            .groupBy("provider", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+            .select("provider", F.explode(fields).alias("verify_field"), "value", "n"))
+    listed = F.array(*[F.struct(F.lit(f).alias("verify_field"), F.col(f).alias("value"))
+                       for f in ("station_id", "short_name", "name")])
+    known = dock_stations.select("provider", F.inline(listed)).distinct()
+    return _class_counts(ends, known, ["provider", "verify_field"])
+
 
 def active_stations_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per provider and day: approximate distinct active stations and exact trip starts.

@@ -62,9 +62,10 @@ def bin_keys(cities: DataFrame, start: datetime = FLOW_START, end: datetime = FL
             .withColumn("hour_key", tg.hour_key(tg.bin_start(start, width_s, F.col("index")))))
 
 
-def weather_frames(cities: DataFrame, weather: DataFrame, start: datetime = FLOW_START,
-                   end: datetime = FLOW_END, width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
-    """Per provider (weather city) and bin: the matched or carried weather record.
+def weather_records(cities: DataFrame, weather: DataFrame, start: datetime = FLOW_START,
+                    end: datetime = FLOW_END, width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
+    """Per provider (weather city) and bin: the matched or carried ``weather`` record, null
+    before the first match, and whether the bin itself was ``matched``.
 
     The fill runs on the spine (bins), never on observations, and the window is
     partitioned by city: its size is the number of bins, a parameter of the dataset.
@@ -74,12 +75,18 @@ def weather_frames(cities: DataFrame, weather: DataFrame, start: datetime = FLOW
                         ["city", "hour_key"], "left")
     w = (Window.partitionBy("city").orderBy("index")
          .rowsBetween(Window.unboundedPreceding, 0))
-    filled = joined.withColumn("_r", F.last("record", ignorenulls=True).over(w))
-    return filled.select(F.col("city").alias("provider"), "index",
-                         *[F.col(f"_r.{f}").alias(f) for f in RECORD_FIELDS],
+    return joined.select(F.col("city").alias("provider"), "index",
+                         F.last("record", ignorenulls=True).over(w).alias("weather"),
                          F.col("record").isNotNull().alias("matched"))
 
 
+def weather_frames(cities: DataFrame, weather: DataFrame, start: datetime = FLOW_START,
+                   end: datetime = FLOW_END, width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
+    """``weather_records`` with the record's fields as columns."""
+    return weather_records(cities, weather, start, end, width_s).select(
+        "provider", "index", *[F.col(f"weather.{f}").alias(f) for f in RECORD_FIELDS], "matched")
+
+
 def weather_gap_flags(cities: DataFrame, weather: DataFrame, start: datetime = FLOW_START,
                       end: datetime = FLOW_END, width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
     """Per provider and visited hour key: consecutive unmatched keys ending there."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import haversine_m
@@ -30,7 +30,7 @@ def _relabel(assigned: DataFrame, group: str, key: str, offset: int = 0) -> Data
     return assigned.join(labels, [group, "zone"]).drop("zone").withColumnRenamed("_label", "zone")
 
 
-def zone_stations(stations: DataFrame, group: str, key: str, k: int = DEFAULT_ZONES,
+def zone_stations(stations: DataFrame, group: str, key: str, k: int | Column = DEFAULT_ZONES,
                   restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
                   seed: int = KMEANS_SEED) -> DataFrame:
     """Assign every station (group, key, lon, lat) to a k-means zone.
@@ -55,11 +55,15 @@ def check_zone_size(assigned: DataFrame, group: str, k: int, zone_size: int) ->
                          + ", ".join(f"{r[group]} has {r['n']}" for r in bad))
 
 
-def two_pass_zones(stations: DataFrame, group: str, key: str, k: int = SNAPSHOT_ZONES,
-                   small: int = SNAPSHOT_SMALL_ZONE, restarts: int = KMEANS_RESTARTS,
+def two_pass_zones(stations: DataFrame, group: str, key: str, k: int | Column = SNAPSHOT_ZONES,
+                   small: int | Column = SNAPSHOT_SMALL_ZONE, restarts: int = KMEANS_RESTARTS,
                    max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED) -> DataFrame:
     """Keep first-pass zones of at most ``small`` stations as ``0..m-1``; pool all
     other stations and cluster them once more with the same k, numbered from ``m``.
+
+    ``k`` and ``small`` may be expressions of the ``group`` column. A group without a zone to
+    keep (or with a null ``small``) has its first zones as its zones. Output: group, key,
+    first_zone, zone_id, centroid_lon, centroid_lat, pass.
     """
     # The first pass feeds several branches of the second; store it once so the
     # clustering is not recomputed for each.
@@ -67,27 +71,33 @@ def two_pass_zones(stations: DataFrame, group: str, key: str, k: int = SNAPSHOT_
     stored = os.path.join(run_folder(spark, "two_pass_zones"), "first")
     zone_stations(stations, group, key, k, restarts, max_iter, seed).write.parquet(stored)
     first = spark.read.parquet(stored)
-    sizes = first.groupBy(group, "zone_id").agg(F.count(F.lit(1)).alias("_n"))
-    marked = first.join(sizes, [group, "zone_id"])
-    kept = marked.where(F.col("_n") <= small)
-    m = kept.groupBy(group).agg(F.count_distinct("zone_id").alias("_m"))
-    order = Window.partitionBy(group).orderBy(F.col("zone_id").cast("int"))
-    kept_labels = (kept.select(group, "zone_id").distinct()
-                   .withColumn("_new", F.dense_rank().over(order) - 1))
-    kept_out = (kept.join(kept_labels, [group, "zone_id"])
-                .select(group, key, F.col("_new").cast("long").alias("zone"),
-                        "centroid_lon", "centroid_lat", F.lit(1).alias("pass")))
-    rest = (stations.select(group, key, "lon", "lat")
-            .join(kept.select(group, key), [group, key], "left_anti"))
+    limit = small if isinstance(small, Column) else F.lit(small)
+    sizes = (first.groupBy(group, "zone_id").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_keep", F.coalesce(F.col("_n") <= limit, F.lit(False))))
+    order = Window.partitionBy(group, "_keep").orderBy(F.col("zone_id").cast("int"))
+    labels = (sizes.withColumn("_new", F.row_number().over(order) - 1)
+              .withColumn("_m", F.sum(F.col("_keep").cast("int")).over(Window.partitionBy(group))))
+    marked = first.join(labels, [group, "zone_id"])
+    settled = marked.where(F.col("_keep") | (F.col("_m") == 0)).select(
+        group, key, F.col("zone_id").alias("first_zone"), F.col("_new").cast("string").alias("zone_id"),
+        "centroid_lon", "centroid_lat", F.lit(1).alias("pass"))
+    pooled = marked.where(~F.col("_keep") & (F.col("_m") > 0)).select(
+        group, key, F.col("zone_id").alias("first_zone"), "_m")
+    rest = stations.select(group, key, "lon", "lat").join(pooled, [group, key], "left_semi")
     second = zone_stations(rest, group, key, k, restarts, max_iter, seed)
-    second_out = (second.join(m, group, "left")
-                  .select(group, key,
-                          (F.col("zone_id").cast("long") + F.coalesce(F.col("_m"), F.lit(0)))
-                          .alias("zone"),
-                          "centroid_lon", "centroid_lat", F.lit(2).alias("pass")))
-    both = kept_out.unionByName(second_out)
-    return both.select(group, key, F.col("zone").cast("string").alias("zone_id"),
-                       "centroid_lon", "centroid_lat", "pass")
+    again = second.join(pooled, [group, key]).select(
+        group, key, "first_zone",
+        (F.col("zone_id").cast("long") + F.col("_m")).cast("string").alias("zone_id"),
+        "centroid_lon", "centroid_lat", F.lit(2).alias("pass"))
+    return settled.unionByName(again)
+
+
+def check_zoning(assigned: DataFrame, stations: DataFrame, group: str, key: str) -> None:
+    """Fail when a station is in no zone or in several."""
+    broken = zone_audit(assigned, stations, group, key).limit(5).collect()
+    if broken:
+        raise ValueError("stations not in exactly one zone: "
+                         + ", ".join(f"{r[group]} {r[key]} ({r['kind']})" for r in broken))
 
 
 def zone_summary(members: DataFrame, group: str, key: str, order_col: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from velotide.functions import timegrid as tg
 from velotide.operators import flows as fl
+from velotide.operators import forecast
 from velotide.plans import inputs
 from velotide.plans import stations
-from velotide.profiles import FLOW_BIN_SECONDS, FLOW_END, FLOW_SPLITS, FLOW_START, SUBSET_SIZES
+from velotide.profiles import (FLOW_BIN_SECONDS, FLOW_END, FLOW_SPLITS, FLOW_START, MODEL_SPLITS,
+                               SUBSET_SIZES)
 
 
 def binned_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -69,10 +71,13 @@ def flow_split_frames(spark: SparkSession, base: str) -> DataFrame:
                              SUBSET_SIZES, [(s.name, s.start, s.end) for s in FLOW_SPLITS])
 
 
-def write_flow_family(family: DataFrame, out: str) -> None:
-    """Write each variant under its own provider, size and split folder."""
-    (family.hint("rebalance", *FAMILY_KEYS).write.mode("overwrite")
-     .partitionBy(*FAMILY_KEYS).parquet(out))
+def arrival_forecast_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """Each station's arrivals forecast from its usual week, and the error on later data."""
+    cat = inputs.feed_catalogue(spark, base)
+    bins = [fl.station_bins(fl.with_bins(
+        fl.select_trips(inputs.trips(spark, base), cat, s.start, s.end), s.start))
+        for s in MODEL_SPLITS]
+    return forecast.usual_week_errors(cat, *bins, *MODEL_SPLITS)
 
 
 def od_daily_counts(spark: SparkSession, base: str) -> DataFrame:

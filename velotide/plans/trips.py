@@ -39,6 +39,13 @@ def identifier_audit(spark: SparkSession, base: str) -> DataFrame:
                                inputs.feed_catalogue(spark, base))
 
 
+def station_field_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Which feed field each provider's trip files refer to: ends found under each field."""
+    return tr.station_field_audit(read_table(spark, base, "trip_records"),
+                                  read_table(spark, base, "trip_file_lines"),
+                                  read_table(spark, base, "dock_stations"))
+
+
 def approx_active_stations(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct stations with a trip start or end, per provider and day."""
     return tr.active_stations_per_day(inputs.trips(spark, base))

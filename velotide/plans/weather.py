@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.operators import weather as wx
@@ -22,6 +24,12 @@ def weather_frames(spark: SparkSession, base: str) -> DataFrame:
     return wx.weather_frames(_cities(spark, base), ingest_weather(spark, base))
 
 
+def weather_between(spark: SparkSession, base: str, start: datetime, end: datetime,
+                    width_s: int) -> DataFrame:
+    """The weather record of every bin of a date range; nothing is carried in from before it."""
+    return wx.weather_records(_cities(spark, base), ingest_weather(spark, base), start, end, width_s)
+
+
 def weather_gap_flags(spark: SparkSession, base: str) -> DataFrame:
     """Local hours where the lookup has failed more than twice in a row."""
     return wx.weather_gap_flags(_cities(spark, base), ingest_weather(spark, base))

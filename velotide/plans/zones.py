@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.operators import zones as zn
 from velotide.plans import inputs
+from velotide.profiles import CITY_ZONES, OTHER_CITY_ZONES, ZoneSetting
 from velotide.sinks.materialize import reuse
 
+HISTORY_TABLES = ("station_versions", "dock_readings")
+
 
 def zoned_feed_stations(spark: SparkSession, base: str, region: str | None = None) -> DataFrame:
     """Trip-provider stations that take part in zoning: capacity above 0, and in
@@ -30,7 +33,7 @@ def zoning_with_size(spark: SparkSession, base: str, k: int, zone_size: int,
 
 def zoning_kmeans(spark: SparkSession, base: str) -> DataFrame:
     """Each provider's stations partitioned into 10 zones by k-means on degrees."""
-    return reuse(spark, "zoning_kmeans", base, lambda: zn.zone_stations(
+    return reuse(spark, "zoning_kmeans", base, ("dock_stations",), lambda: zn.zone_stations(
         zoned_feed_stations(spark, base), "provider", "station_key"))
 
 
@@ -85,5 +88,24 @@ def stations_by_zone(spark: SparkSession, base: str,
 
 def zoning_two_pass(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot-city zoning: small zones kept, the rest clustered once more."""
-    return reuse(spark, "zoning_two_pass", base, lambda: zn.two_pass_zones(
+    return reuse(spark, "zoning_two_pass", base, HISTORY_TABLES, lambda: zn.two_pass_zones(
         inputs.history_catalogue(spark, base), "city", "station_id"))
+
+
+def zoning_city_settings(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot-city zoning with each city's own number of zones and small-zone threshold."""
+    stations = inputs.history_catalogue(spark, base)
+    zoned = reuse(spark, "zoning_city_settings", base, HISTORY_TABLES, lambda: zn.two_pass_zones(
+        stations, "city", "station_id", _setting("zones"), _setting("small")))
+    zn.check_zoning(zoned, stations, "city", "station_id")
+    return zoned.select("city", "station_id", "first_zone", "zone_id", "centroid_lon",
+                        "centroid_lat")
+
+
+def _setting(field: str, cities: dict[str, ZoneSetting] = CITY_ZONES,
+             other: ZoneSetting = OTHER_CITY_ZONES) -> Column:
+    """A field of each city's zone setting, as an expression of ``city``."""
+    value = F.lit(getattr(other, field))
+    for city, setting in cities.items():
+        value = F.when(F.col("city") == city, F.lit(getattr(setting, field))).otherwise(value)
+    return value.cast("int")

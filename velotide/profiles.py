@@ -48,6 +48,13 @@ FLOW_SPLITS: tuple[Split, ...] = (
     Split("eval", datetime(2022, 6, 3), datetime(2022, 7, 4)),
 )
 
+# Ranges to train and to judge models on, and the regions whose stations they cover.
+MODEL_SPLITS: tuple[Split, ...] = (
+    Split("training", datetime(2022, 3, 1), datetime(2022, 8, 1)),
+    Split("evaluation", datetime(2022, 8, 1), datetime(2022, 9, 1)),
+)
+ZONE_FLOW_REGIONS: tuple[str, ...] = ("70", "71", "73", "74", "76", "77")
+
 OCCUPANCY_SPLITS: tuple[Split, ...] = (
     Split("training", datetime(2022, 1, 1), datetime(2022, 3, 1)),
     Split("evaluation", datetime(2022, 3, 1), datetime(2022, 4, 1)),
@@ -69,5 +76,17 @@ KMEANS_SEED = 0
 SNAPSHOT_ZONES = 10
 SNAPSHOT_SMALL_ZONE = 5
 
+
+@dataclass(frozen=True)
+class ZoneSetting:
+    """Number of zones, and the size up to which first zones are kept (None: keep none)."""
+
+    zones: int
+    small: int | None = None
+
+
+CITY_ZONES: dict[str, ZoneSetting] = {"avonford": ZoneSetting(3), "kelmouth": ZoneSetting(2, 2)}
+OTHER_CITY_ZONES = ZoneSetting(3)
+
 # Station history: capacity must exceed this to be a usable dock.
 HISTORY_MIN_CAPACITY = 5

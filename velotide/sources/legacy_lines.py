@@ -8,10 +8,10 @@ is kept as a reject with its reason instead of silently dropping a chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.ids import period_of_file, provider_of_file
+from velotide.functions.ids import clean_station_id, period_of_file, provider_of_file
 from velotide.profiles import LEGACY_COLUMNS
 
 # One CSV field: quoted (with "" escapes) or bare; possessive so lines never backtrack.
@@ -50,6 +50,18 @@ def legacy_rejects(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", F.col("status").alias("reason")))
 
 
+def legacy_ends(lines: DataFrame) -> DataFrame:
+    """The provider of each parsed data line with the station ids and names of both ends
+    (arrays ``ids`` and ``names``), null where the field is empty or NULL."""
+    ok = legacy_lines(lines).where(F.col("status") == "ok")
+
+    def ends(start: str, stop: str) -> Column:
+        return F.array(clean_station_id(F.col(start)), clean_station_id(F.col(stop)))
+
+    return ok.select(provider_of_file(F.col("file_name")).alias("provider"),
+                     ends("_f.f3", "_f.f7").alias("ids"), ends("_f.f4", "_f.f8").alias("names"))
+
+
 def legacy_trips_raw(lines: DataFrame) -> DataFrame:
     """Parsed data lines as raw trips, station ids exactly as the CSV parser gives them.
 

@@ -22,19 +22,3 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
-
-
-class Tables:
-    """Lazy accessor: ``Tables(spark, base).trip_records`` reads on first use."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SOURCE_TABLES:
-            raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
-        return self._cache[name]
