@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -16,7 +17,8 @@ from velotide.operators import weather as wx
 from velotide.operators import zones as zn
 from velotide.operators.forecast import usual_week_errors
 from velotide.operators.kmeans import kmeans
-from velotide.profiles import Split
+from velotide.plans.datasets import export_zone_flow_datasets
+from velotide.profiles import ZONE_FLOW_REGIONS, Split
 from velotide.sinks.materialize import reuse
 from velotide.sinks.tables import write_trips
 from velotide.sources.legacy_lines import legacy_ends
@@ -139,3 +141,15 @@ def test_large_months_are_written_by_several_tasks(spark, tmp_path):
     assert len(list((tmp_path / "trips/provider=p/period=202201").glob("*.parquet"))) > 1
     write_trips(month.limit(5).withColumn("period", F.lit("202202")), str(tmp_path / "trips"))
     assert spark.read.parquet(str(tmp_path / "trips")).count() == 200_005
+
+
+def test_region_datasets_are_written_with_their_stations(spark, data_dir, tmp_path):
+    export_zone_flow_datasets(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path))
+    frames = spark.read.json(f"{tmp_path}/frames")
+    bins = {(r.provider, r.split): r["count"] for r in frames.groupBy("provider", "split").count().collect()}
+    assert {n for (_, split), n in bins.items() if split == "training"} == {153 * 144}
+    assert {n for (_, split), n in bins.items() if split == "evaluation"} == {31 * 144}
+    nodes = spark.read.json(f"{tmp_path}/nodes").collect()
+    assert nodes and {r.zone_id for r in nodes} <= set(ZONE_FLOW_REGIONS)
+    for r in nodes:
+        assert {n.station_id for n in r.neighbours} <= {m.station_key for m in nodes}

@@ -51,6 +51,25 @@ def export_flow_dataset(spark: SparkSession, base: str, out: str) -> None:
     sink.write_records(weather.weather_stats(spark, base), os.path.join(out, "weather_stats"))
 
 
+def export_zone_flow_datasets(spark: SparkSession, base: str, out: str) -> None:
+    """The training and evaluation datasets of the chosen regions, each in its own folder, with
+    the nodes, zones and stations they share and the weather statistics."""
+    keys = ("provider", "split")
+    (exports.zone_flow_datasets(spark, base).repartitionByRange(*keys, "index")
+     .sortWithinPartitions(*keys, "index").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", False)
+     .partitionBy(*keys).json(os.path.join(out, "frames")))
+    selected = exports.region_stations(spark, base).withColumn("zone_id", F.col("region_id"))
+    _write_json(exports.nodes_among(spark, base, selected, selected), os.path.join(out, "nodes"),
+                "provider")
+    summary = zn.zone_summary(selected, "provider", "station_key", "feed_pos")
+    zone_rows = zn.zone_export(summary, zn.zone_distances(summary, "provider"), "provider")
+    _write_text(sink.zones_document(zone_rows, "provider"), os.path.join(out, "zones"), "provider")
+    _write_text(sink.feature_collections(selected, "provider", "station_key", NODE_PROPERTIES),
+                os.path.join(out, "stations"), "provider")
+    sink.write_records(weather.weather_stats(spark, base), os.path.join(out, "weather_stats"))
+
+
 def export_demand_dataset(spark: SparkSession, base: str, out: str) -> None:
     """The demand dataset with its missing-station report and the stations it uses
     (as a list and as GeoJSON)."""
