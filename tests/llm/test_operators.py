@@ -108,6 +108,20 @@ def test_shared_passages(documents):
     assert not {frozenset((a, b)) for a in range(4, 40) for b in range(4, 40)} & found
 
 
+def test_passages_beside_a_common_phrase(spark):
+    """Pairs that share more than a phrase of all documents are found, however many have it."""
+    rng = random.Random(11)
+    phrase = _words(rng, 43)
+    rows = []
+    for i in range(60):
+        more = _words(rng, 12)
+        rows += [(i + n, " ".join(_words(rng, 30) + phrase + more + _words(rng, 30))) for n in (0, 1000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {frozenset((r.doc_id, r.other_id))
+             for r in passage_dedup.near_duplicate_passages(frame).collect()}
+    assert found == {frozenset((i, i + 1000)) for i in range(60)}
+
+
 def test_languages(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(_words(rng, 60, letters)), lang, "s", 1)
