@@ -122,6 +122,22 @@ def test_passages_beside_a_common_phrase(spark):
     assert found == {frozenset((i, i + 1000)) for i in range(60)}
 
 
+def test_edited_passages(spark):
+    """Fifty words with one changed in the middle, a similarity of 0.8, are nearly always found."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(300):
+        passage = _words(rng, 50)
+        edited = passage[:25] + ["changed"] + passage[26:]
+        rows += [(i + n, " ".join(_words(rng, 30) + p + _words(rng, 30)))
+                 for n, p in ((0, passage), (1000, edited))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {frozenset((r.doc_id, r.other_id))
+             for r in passage_dedup.near_duplicate_passages(frame).collect()}
+    assert found <= {frozenset((i, i + 1000)) for i in range(300)}
+    assert len(found) >= 0.95 * 300
+
+
 def test_languages(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(_words(rng, 60, letters)), lang, "s", 1)
