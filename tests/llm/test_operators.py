@@ -221,6 +221,17 @@ def test_url_rules(spark):
         assert (r.rule, r.verdict) == (r.want, r.expected), r.url
 
 
+def test_blocked_sites_under_every_domain(spark):
+    """No rule covers these addresses under ``com`` and ``org``; ``net`` is blocked by one."""
+    sites = ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    rows = [(f"https://{sub}{site}.example.{domain}/a", "block") for site in sites
+            for domain in ("com", "net", "org") for sub in ("", "www.")]
+    frame = spark.createDataFrame(rows + [("https://farm.example.org/a", "allow")],
+                                  "url string, expected string")
+    for r in url_filter.judge_urls(frame).collect():
+        assert r.verdict == r.expected, r.url
+
+
 def test_nearest_match_brute_force(spark):
     values = np.random.default_rng(8).normal(size=(300, 16)).astype(np.float32)
     values[50:60] = values[0]

@@ -21,9 +21,9 @@ from velotide.llm.storage import Workspace
 BLOCK = ("net/", "example.com/de/")
 ALLOW = ("example.net/en/", "org/fr/")
 #: Sites that are blocked where no rule says otherwise.
-BLOCKED_SITES = ("adult-x.example.com/", "adult-x.example.net/", "adult-x.example.org/",
-                 "ads-track.example.com/", "casino-win.example.com/", "cheap-pills.example.com/",
-                 "free-bets.example.com/", "spam-farm.example.com/")
+BLOCKED_SITES = tuple(f"{site}.example.{domain}/" for site in (
+    "adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for domain in ("com", "net", "org"))
 #: Listed keys are encoded in the plan itself, so a longer list belongs in a table.
 MAX_LISTED = 1_000_000
 _HASHES = 2
