@@ -7,14 +7,21 @@ kept. Its result is stored in the shared checkpoint folder and read back for the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velotide.llm import decontamination, language_id, mixing, sharding, simhash
 from velotide.llm.storage import Workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and texts without letters."""
-    found = language_id.language_column(language_id.learn_profiles(docs))
+    """Drop documents in no recognisable language: null texts and texts without letters.
+
+    Where no document names its language there is nothing to compare with, and letters suffice.
+    """
+    profiles = Workspace(spark, "languages").keep(language_id.learn_profiles(docs), "profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language_column(profiles)
     return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from velotide.llm import (decontamination, language_id, mixing, neighbours, passage_dedup,
                           sharding, simhash, suffix_dedup, toxicity, url_filter)
 
@@ -152,6 +153,13 @@ def test_languages(spark):
     assert {r[0].lang_pred for r in frame.select(language_id.language_column(none)).collect()} == {"und"}
 
 
+def test_language_stage_without_known_languages(spark):
+    rows = [(1, "some words", None), (2, "12 !?\né", None), (3, None, None), (4, "12 !?", None), (5, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, frame, "").collect()
+    assert {r.doc_id for r in kept} == {1, 2}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     common, bad = _words(rng, 300), ["grobble", "snarfing"]
