@@ -137,6 +137,23 @@ def test_dataset_exports(spark, base, tmp_path):
     assert n == occupancy.occupancy_frames(spark, base).count()
 
 
+def test_city_zones_export(spark, base, tmp_path):
+    from velotide.plans import datasets
+
+    datasets.export_city_zones(spark, base, str(tmp_path))
+    docs = {r["city"]: json.loads(r["value"])
+            for r in spark.read.text(os.path.join(str(tmp_path), "zones")).collect()}
+    zoned: dict = {}
+    for r in zones.zoning_city_settings(spark, base).collect():
+        zoned.setdefault(r["city"], {}).setdefault(r["zone_id"], set()).add(r["station_id"])
+    assert set(docs) == set(zoned)
+    for city, doc in docs.items():
+        assert sorted(sorted(z["nodes"]) for z in doc["zones"]) == \
+            sorted(sorted(nodes) for nodes in zoned[city].values())
+        assert all(z["n_nodes"] == len(z["nodes"]) and len(z["centroid"]) == 2
+                   and len(z["distances"]) == len(zoned[city]) for z in doc["zones"])
+
+
 def test_zones_by_id(spark, base):
     from velotide.plans import datasets
 
