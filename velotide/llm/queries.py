@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.llm import (decontamination, language_id, mixing, neighbours, passage_dedup,
-                          sharding, simhash, suffix_dedup, toxicity, url_filter)
+from velotide.llm import (decontamination, filter_audit, language_id, mixing, neighbours,
+                          passage_dedup, sharding, simhash, suffix_dedup, toxicity, url_filter)
 from velotide.llm.storage import Workspace
 
 
@@ -95,3 +95,9 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of documents that share a passage of fifty words or more, nearly or exactly."""
     return passage_dedup.near_duplicate_passages(_read(spark, base_dir, "documents"))
+
+
+def filter_tolls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five quality filters removes, at every step of every order of them."""
+    return filter_audit.audit_filters(_read(spark, base_dir, "documents"),
+                                      _read(spark, base_dir, "labels"))
