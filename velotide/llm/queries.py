@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.llm import (decontamination, filter_audit, language_id, mixing, neighbours,
-                          passage_dedup, sharding, simhash, suffix_dedup, toxicity, url_filter)
+                          passage_dedup, sharding, simhash, suffix_dedup, token_alignment, toxicity,
+                          url_filter)
 from velotide.llm.storage import Workspace
 
 
@@ -101,3 +104,15 @@ def filter_tolls(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each of five quality filters removes, at every step of every order of them."""
     return filter_audit.audit_filters(_read(spark, base_dir, "documents"),
                                       _read(spark, base_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str,
+                   tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document.
+
+    ``tokenizers`` is the folder of their files; by default the environment's TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(
+        _read(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))
