@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.llm import (decontamination, filter_audit, language_id, mixing, neighbours,
-                          passage_dedup, sharding, simhash, suffix_dedup, token_alignment, toxicity,
-                          url_filter)
+                          passage_dedup, personal_data, sharding, simhash, suffix_dedup,
+                          token_alignment, toxicity, url_filter)
 from velotide.llm.storage import Workspace
 
 
@@ -116,3 +116,8 @@ def aligned_tokens(spark: SparkSession, base_dir: str,
     return token_alignment.align_tokens(
         _read(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
         os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in every document."""
+    return personal_data.find_personal_data(_read(spark, base_dir, "documents"))
