@@ -9,7 +9,10 @@ import numpy as np
 
 @dataclass
 class Csr:
-    """Row ``i`` has the entries ``start[i]`` to ``start[i + 1]`` of ``column`` and ``value``."""
+    """Row ``i`` has the entries ``start[i]`` to ``start[i + 1]`` of ``column`` and ``value``.
+
+    Rows and columns are numbered with 32 bits.
+    """
 
     start: np.ndarray
     column: np.ndarray
@@ -21,11 +24,11 @@ class Csr:
         """Ones where row ``i`` covers the next ``sizes[i]`` columns."""
         start = np.concatenate(([0], np.cumsum(sizes)))
         total = int(start[-1])
-        return cls(start, np.arange(total), np.ones(total, np.int32), total)
+        return cls(start, np.arange(total, dtype=np.int32), np.ones(total, np.int32), total)
 
     def rows(self) -> np.ndarray:
         """The row of every entry."""
-        return np.repeat(np.arange(len(self.start) - 1), np.diff(self.start))
+        return np.repeat(np.arange(len(self.start) - 1, dtype=np.int32), np.diff(self.start))
 
     def transpose(self) -> Csr:
         ascending = (self.column[1:] >= self.column[:-1]).all()
@@ -39,7 +42,7 @@ class Csr:
         sizes = other.start[self.column + 1] - first
         shift = first - np.cumsum(sizes) + sizes
         at = np.repeat(shift, sizes) + np.arange(int(sizes.sum()))
-        cell = np.repeat(self.rows() * other.width, sizes) + other.column[at]
+        cell = np.repeat(self.rows() * np.int64(other.width), sizes) + other.column[at]
         value = np.repeat(self.value, sizes) * other.value[at]
         if (cell[1:] < cell[:-1]).any():
             order = np.argsort(cell, kind="stable")

@@ -16,7 +16,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,9 @@ from velotide.llm.words import text_slices
 #: At most so many pairs of ids are sent to every task, as 17 bytes each.
 FREQUENT_PAIRS = 1_000_000
 #: Links that a task gathers before it counts them.
-_GATHERED = 4_000_000
+_GATHERED = 1_000_000
+#: Tokens that are aligned at once; the tokens of one text stay together.
+_TOKENS_AT_ONCE = 60_000
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _TOKENS = "row long, doc_id {id}, a array<int>, b array<int>"
@@ -61,8 +63,13 @@ class BytePairs:
             self.pieces[i] = piece
         self._fast = tiktoken.Encoding("pairs", pat_str=_SPLIT, mergeable_ranks=ranks,
                                        special_tokens={})
-        self._whole = tokenizers.Tokenizer.from_str(content.decode())
-        self._whole.encode_special_tokens = True
+        self._content = content
+
+    @cached_property
+    def _whole(self) -> tokenizers.Tokenizer:
+        whole = tokenizers.Tokenizer.from_str(self._content.decode())
+        whole.encode_special_tokens = True
+        return whole
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self._encode(" " + t) for t in texts]
@@ -107,17 +114,7 @@ def _same_bytes(ids: pa.Array, pieces: pa.Array, data: np.ndarray, borders: np.n
             for a, b, c, d in zip(ends, ends[1:], at, at[1:])]
 
 
-def encode(documents: DataFrame, byte_pairs: str, sentence_pieces: str) -> DataFrame:
-    """Token ids of every text by both tokenizers: ``row, doc_id, a, b``.
-
-    The arguments are paths of vocabulary files, read here and sent to the tasks. A text that is
-    null or empty, or that one of the tokenizers cannot spell byte for byte, has no tokens.
-    """
-    files = []
-    for path in (byte_pairs, sentence_pieces):
-        with open(path, "rb") as file:
-            files.append(file.read())
-
+def _encoder(files: list[bytes]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = [_load(kind, content) for kind, content in zip((BytePairs, SentencePieces), files)]
         for batch in batches:
@@ -131,9 +128,22 @@ def encode(documents: DataFrame, byte_pairs: str, sentence_pieces: str) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), some.column(1), *(_only(t, fit) for t in ids)],
                     names=["row", "doc_id", "a", "b"])
+    return run
+
+
+def encode(documents: DataFrame, byte_pairs: str, sentence_pieces: str) -> DataFrame:
+    """Token ids of every text by both tokenizers: ``row, doc_id, a, b``.
+
+    The arguments are paths of vocabulary files, read here and sent to the tasks. A text that is
+    null or empty, or that one of the tokenizers cannot spell byte for byte, has no tokens.
+    """
+    files = []
+    for path in (byte_pairs, sentence_pieces):
+        with open(path, "rb") as file:
+            files.append(file.read())
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return rows.mapInArrow(run, _TOKENS.format(id=rows.schema["doc_id"].dataType.simpleString()))
+    return rows.mapInArrow(_encoder(files), _TOKENS.format(id=rows.schema["doc_id"].dataType.simpleString()))
 
 
 def _only(lists: pa.Array, keep: np.ndarray) -> pa.Array:
@@ -178,13 +188,14 @@ class Alignment:
 def _aligned(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]
              ) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray], Alignment]]:
     """Cut a batch of ``encode`` into runs of rows: first row, ids, borders of rows, alignment."""
+    pa.default_memory_pool().release_unused()  # what the last batch took
     lists = [batch.column(batch.schema.get_field_index(c)) for c in "ab"]
     borders = [x.offsets.to_numpy().astype(np.int64) for x in lists]
     ids = [x.flatten().to_numpy() for x in lists]
     borders = [b - b[0] for b in borders]
     row = 0
     while row < len(batch):
-        end = int(np.searchsorted(borders[0], borders[0][row] + 300_000, "right")) - 1
+        end = int(np.searchsorted(borders[0], borders[0][row] + _TOKENS_AT_ONCE, "right")) - 1
         end = min(max(end, row + 1), len(batch))
         own = [i[b[row]:b[end]] for i, b in zip(ids, borders)]
         yield (row, own, [b[row:end + 1] - b[row] for b in borders],
