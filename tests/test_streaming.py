@@ -140,3 +140,16 @@ def test_logs_compact_without_changing_results(spark, tmp_path):
             got_groups.setdefault(r["g"], []).append(r["v"])
         assert got_groups == {k: v for k, v in want_groups.items() if v}
     assert os.path.isdir(str(tmp_path / "upserts_compacted"))
+
+
+def test_streams_read_any_path_that_spark_reads(spark, base, tmp_path):
+    """A single file, a folder, and both as URIs."""
+    table = os.path.join(base, "system_summary.parquet")
+    folder = str(tmp_path / "summary files")
+    spark.read.parquet(table).repartition(2).write.parquet(folder)
+    want = spark.read.parquet(table).count()
+    for n, source in enumerate((table, f"file://{table}", folder, f"file://{folder}")):
+        out, marks = str(tmp_path / f"out{n}"), str(tmp_path / f"marks{n}")
+        jobs.await_all([jobs.read_stream(spark, source).writeStream.format("parquet")
+                        .option("checkpointLocation", marks).trigger(availableNow=True).start(out)])
+        assert spark.read.parquet(out).count() == want

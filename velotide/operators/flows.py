@@ -144,29 +144,35 @@ def select_variant_trips(trips: DataFrame, selections: DataFrame, ranges: list[t
             .join(F.broadcast(stop_sel), ["provider", "n", "stop_station_id"], "left_semi"))
 
 
-def variant_frames(providers: DataFrame, bins: DataFrame, sizes: tuple[int, ...],
-                   ranges: list[tuple[str, datetime, datetime]],
-                   width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
-    """Dense frame series of every dataset variant (provider, ``n``, ``split``).
+def variant_spine(providers: DataFrame, sizes: tuple[int, ...],
+                  ranges: list[tuple[str, datetime, datetime]],
+                  width_s: int = FLOW_BIN_SECONDS) -> DataFrame:
+    """Every index and date label of every dataset variant (provider, ``n``, ``split``).
 
-    ``bins`` holds one row per active (provider, n, split, index, station). Each variant has
-    every index of its range, idle bins included, starting at 0. The variants come from
-    ``providers``, ``sizes`` and ``ranges``, so one without any trip is there as well.
+    The variants come from ``providers``, ``sizes`` and ``ranges``, so one without any trip is there
+    as well. Indexes start at 0 in each.
     """
-    keys = ("provider", "n", "split")
     splits = F.array(*[F.struct(F.lit(name).alias("split"), tg.ntz(a).alias("t0"),
                                 F.lit(tg.n_bins(a, b, width_s)).cast("long").alias("bins"))
                        for name, a, b in ranges])
-    spine = (providers.select("provider").distinct()
-             .select("provider", F.explode(F.array(*map(F.lit, sizes))).alias("n"))
-             .select("provider", "n", F.inline(splits))
-             .select(*keys, "t0", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bins") - 1))
-                     .alias("index")))
-    active = bins.groupBy(*keys, "index").agg(F.count(F.lit(1)).alias("active"))
     date = F.timestamp_add("SECOND", F.col("index") * F.lit(width_s), F.col("t0"))
-    return (spine.join(active, [*keys, "index"], "left")
-            .select(*keys, "index", tg.iso_label(date).alias("date"),
-                    F.coalesce("active", F.lit(0)).cast("long").alias("n_stations")))
+    return (providers.select("provider").distinct()
+            .select("provider", F.explode(F.array(*map(F.lit, sizes))).alias("n"))
+            .select("provider", "n", F.inline(splits))
+            .select("provider", "n", "split", "t0",
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("bins") - 1)).alias("index"))
+            .select("provider", "n", "split", "index", tg.iso_label(date).alias("date")))
+
+
+def variant_frames(spine: DataFrame, bins: DataFrame) -> DataFrame:
+    """The number of active stations in every bin of a ``variant_spine``, idle bins included.
+
+    ``bins`` holds one row per active (provider, n, split, index, station).
+    """
+    keys = ["provider", "n", "split", "index"]
+    active = bins.groupBy(*keys).agg(F.count(F.lit(1)).alias("active"))
+    return (spine.join(active, keys, "left")
+            .select(*keys, "date", F.coalesce("active", F.lit(0)).cast("long").alias("n_stations")))
 
 
 STATION_ENTRY_TYPE = ("struct<started:struct<in_interval:bigint,out_interval:bigint>,"

@@ -55,17 +55,18 @@ def occupancy_node_export(spark: SparkSession, base: str) -> DataFrame:
 
 def flow_dataset(spark: SparkSession, base: str, selected: DataFrame,
                  start: datetime = FLOW_START, end: datetime = FLOW_END,
-                 width_s: int = FLOW_BIN_SECONDS,
-                 min_seconds: int = MIN_TRIP_SECONDS) -> DataFrame:
+                 width_s: int = FLOW_BIN_SECONDS, min_seconds: int = MIN_TRIP_SECONDS,
+                 trips: DataFrame | None = None) -> DataFrame:
     """The flow dataset of the trips between ``selected`` stations (provider, station_key).
 
     The selection can be the stations of some zones (``region_stations``,
     ``zones.stations_by_zone``) or those nearest a pivot
     (``operators.stations.nearest_stations``). Every provider of the catalogue has one record
     per bin of ``[start, end)``; indexes start at 0, and no trip or weather record enters from
-    outside the range.
+    outside the range. ``trips`` may be a stored trip table (``sinks.tables.read_trips``), which
+    need not reach back before ``start``; without one, trips are ingested from ``base``.
     """
-    trips = fl.select_trips(inputs.trips(spark, base), selected, start, end, min_seconds)
+    trips = fl.select_trips(inputs.trips(spark, base) if trips is None else trips, selected, start, end, min_seconds)
     spine = tg.spine(inputs.feed_catalogue(spark, base).select("provider").distinct(),
                      tg.n_bins(start, end, width_s))
     return ex.flow_documents(spine, weather.weather_between(spark, base, start, end, width_s),

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from velotide.functions import timegrid as tg
 from velotide.operators import flows as fl
+from velotide.operators import flow_updates as updates
 from velotide.operators import forecast
 from velotide.plans import inputs
 from velotide.plans import stations
 from velotide.profiles import (FLOW_BIN_SECONDS, FLOW_END, FLOW_SPLITS, FLOW_START, MODEL_SPLITS,
                                SUBSET_SIZES)
+from velotide.session import run_folder
+from velotide.sinks.tables import read_stored
 
 
 def binned_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -49,6 +52,16 @@ def flow_frames(spark: SparkSession, base: str) -> DataFrame:
 FAMILY_KEYS = ("provider", "n", "split")
 
 
+FLOW_RANGES = [(s.name, s.start, s.end) for s in FLOW_SPLITS]
+
+
+def variant_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Trips of every dataset variant, each tagged with its variants and binned from their start."""
+    selections = stations.nearest_stations(spark, base).select("provider", "n", "station_key")
+    return fl.with_bins_from(fl.select_variant_trips(inputs.trips(spark, base), selections, FLOW_RANGES),
+                             F.col("t0"))
+
+
 def flow_dataset_family(spark: SparkSession, base: str) -> DataFrame:
     """Flow station bins for every provider, subset size (10, 20, 40 nearest stations)
     and named range (training, evaluation); indexes restart at 0 in each variant.
@@ -56,19 +69,29 @@ def flow_dataset_family(spark: SparkSession, base: str) -> DataFrame:
     All variants run in one plan: each trip is tagged with the variants it belongs to
     and the usual flow aggregation groups by the variant columns as well.
     """
-    selections = stations.nearest_stations(spark, base).select("provider", "n", "station_key")
-    ranges = [(s.name, s.start, s.end) for s in FLOW_SPLITS]
-    tagged = fl.select_variant_trips(inputs.trips(spark, base), selections, ranges)
-    binned = fl.with_bins_from(tagged, F.col("t0"))
-    return fl.station_bins(binned, FAMILY_KEYS).select(
+    return fl.station_bins(variant_trips(spark, base), FAMILY_KEYS).select(
         *FAMILY_KEYS, "index", "station_id", "in_interval", "out_interval")
 
 
+def variant_spine(spark: SparkSession, base: str) -> DataFrame:
+    """Every bin of every variant of ``flow_dataset_family``."""
+    return fl.variant_spine(inputs.feed_catalogue(spark, base), SUBSET_SIZES, FLOW_RANGES)
+
+
 def flow_split_frames(spark: SparkSession, base: str) -> DataFrame:
     """Every 10-minute frame of each variant of ``flow_dataset_family``, with its number of
     active stations."""
-    return fl.variant_frames(inputs.feed_catalogue(spark, base), flow_dataset_family(spark, base),
-                             SUBSET_SIZES, [(s.name, s.start, s.end) for s in FLOW_SPLITS])
+    return fl.variant_frames(variant_spine(spark, base), flow_dataset_family(spark, base))
+
+
+def monthly_flow_update(spark: SparkSession, base: str) -> DataFrame:
+    """Station counts of published months that the trip files of each later month change.
+
+    The counts are stored by provider, month and source period in a new run folder.
+    """
+    store = run_folder(spark, "monthly_flow_update")
+    updates.add_trips(inputs.trips(spark, base), inputs.feed_catalogue(spark, base), store)
+    return updates.revisions(read_stored(spark, store))
 
 
 def arrival_forecast_baseline(spark: SparkSession, base: str) -> DataFrame:

@@ -150,3 +150,24 @@ SELECT provider, CAST(start_time AS DATE) AS day, start_station_id, stop_station
 FROM ingested_trips
 WHERE start_station_id IS NOT NULL AND stop_station_id IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+MONTHLY_FLOW_UPDATE_SQL = f"""
+WITH {FLOW_TRIPS_CTE},
+added AS (
+  SELECT provider, period, arrival_index AS idx, stop_station_id AS station_id, 1 AS arr, 0 AS dep
+  FROM flow_trips
+  UNION ALL
+  SELECT provider, period, start_index, start_station_id, 0, 1 FROM flow_trips WHERE spills
+),
+changed AS (
+  SELECT DISTINCT a.provider, a.period, a.idx, a.station_id, s.bin_start
+  FROM added a JOIN flow_spine s USING (idx) WHERE strftime(s.bin_start, '%Y%m') < a.period
+)
+SELECT c.provider, c.period, c.idx AS "index", c.bin_start AS date, c.station_id,
+       CAST(coalesce(sum(a.arr) FILTER (a.period < c.period), 0) AS BIGINT) AS in_before,
+       CAST(sum(a.arr) AS BIGINT) AS in_after,
+       CAST(coalesce(sum(a.dep) FILTER (a.period < c.period), 0) AS BIGINT) AS out_before,
+       CAST(sum(a.dep) AS BIGINT) AS out_after
+FROM changed c JOIN added a ON a.provider = c.provider AND a.idx = c.idx
+  AND a.station_id = c.station_id AND a.period <= c.period
+GROUP BY ALL"""

@@ -7,6 +7,8 @@ a month twice never appends duplicates.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,16 @@ def write_trips(trips: DataFrame, path: str) -> None:
     write_partitioned(trips, path, ("provider", "period"))
 
 
+def read_trips(spark: SparkSession, path: str, start: datetime | None = None) -> DataFrame:
+    """The stored trip table, for trips that start at ``start`` or later.
+
+    A monthly file holds trips of its own month, and late ones of months before, so the periods
+    before ``start`` are neither listed nor opened. Late rows are in later periods and count.
+    """
+    trips = read_stored(spark, path)
+    return trips if start is None else trips.where(F.col("period") >= f"{start:%Y%m}")
+
+
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
     """Snapshots by city and month of the reading."""
     write_partitioned(snapshots.withColumn("month", F.date_format("ts", "yyyyMM")), path,

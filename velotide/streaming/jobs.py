@@ -9,6 +9,7 @@ maintains.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,12 @@ def read_stream(spark: SparkSession, source: str, max_files: int = 16) -> DataFr
     A file stream watches a folder; a table stored as a single file is streamed from
     its folder with a filter on its file name.
     """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(source):
-        folder, name = os.path.split(source)
+    table = spark.read.parquet(source)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files)
+    # Spark tells what the path holds, so any store that it reads can be streamed.
+    files = [unquote(urlparse(f).path) for f in table.inputFiles()]
+    if files == [urlparse(source).path.rstrip("/")]:
+        folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
