@@ -101,17 +101,17 @@ def export_occupancy_dataset(spark: SparkSession, base: str, out: str,
      .option("ignoreNullFields", False).partitionBy("city").json(os.path.join(out, "frames")))
     _write_json(only(exports.occupancy_node_export(spark, base)), os.path.join(out, "nodes"),
                 "city")
-    zone_rows = _city_zones(spark, base, zones.zoning_two_pass(spark, base))
+    zone_rows = city_zones(spark, base, zones.zoning_two_pass(spark, base))
     _write_text(only(sink.zones_document(zone_rows, "city")), os.path.join(out, "zones"), "city")
 
 
-def export_city_zones(spark: SparkSession, base: str, out: str) -> None:
+def exportcity_zones(spark: SparkSession, base: str, out: str) -> None:
     """The zones document of every snapshot city, zoned with the city's own settings."""
-    zone_rows = _city_zones(spark, base, zones.zoning_city_settings(spark, base))
+    zone_rows = city_zones(spark, base, zones.zoning_city_settings(spark, base))
     _write_text(sink.zones_document(zone_rows, "city"), os.path.join(out, "zones"), "city")
 
 
-def _city_zones(spark: SparkSession, base: str, zoned: DataFrame) -> DataFrame:
+def city_zones(spark: SparkSession, base: str, zoned: DataFrame) -> DataFrame:
     """Zones of a snapshot-city zoning with members, size, centroid and distances."""
     cat = inputs.history_catalogue(spark, base)
     members = zoned.join(cat.select("city", "station_id", "lon", "lat"), ["city", "station_id"])

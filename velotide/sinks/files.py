@@ -9,7 +9,7 @@ provider's features fit one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import point_geometry
@@ -22,6 +22,24 @@ def write_frames(frames: DataFrame, path: str, group_cols: tuple[str, ...] = ("p
      .partitionBy(*group_cols).json(path))
 
 
+def write_documents(frames: DataFrame, path: str, keys: tuple[str, ...]) -> None:
+    """Each dataset's ``frames`` as one JSON document ``{index: frame}`` in index order, in its own
+    folder ``path/<key>=<value>/...``.
+
+    ``frames`` has the ``keys``, ``index`` and other fields of a frame. A document is one file, so one
+    task streams it, a frame at a time; datasets spread over tasks. Every frame starts a line, by
+    which ``sources.files.read_document`` splits the file again.
+    """
+    order = Window.partitionBy(*keys).orderBy("index")
+    fields = F.struct("index", *[c for c in frames.columns if c not in (*keys, "index")])
+    first, last = F.lag("index").over(order).isNull(), F.lead("index").over(order).isNull()
+    line = F.concat(F.when(first, "{\n").otherwise(""), F.lit('  "'), F.col("index"), F.lit('": '),
+                    F.to_json(fields, {"ignoreNullFields": "false"}),
+                    F.when(last, "\n}").otherwise(","))
+    (frames.select(*keys, "index", line.alias("value")).sortWithinPartitions(*keys, "index")
+     .select(*keys, "value").write.partitionBy(*keys).text(path))
+
+
 def write_records(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Any side table (nodes, zones, used stations, weather statistics) as JSON Lines."""
     writer = df.write.mode("overwrite").option("ignoreNullFields", False)

@@ -340,3 +340,19 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 def read_frames(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Dataset frames written as JSON Lines (one record per bin) back as a DataFrame."""
     return spark.read.schema(schema).json(path)
+
+
+def read_document(spark: SparkSession, path: str | list[str], frame: str,
+                  partitions: tuple[str, ...] = ()) -> DataFrame:
+    """One indented JSON document ``{key: frame}`` or many, one row ``(key, frame)`` for each frame.
+
+    A large document is split over tasks: only a line with a key of the outermost object begins
+    with two blanks and a quote, as text cannot hold a raw line break. ``frame`` is the type of a
+    frame; ``partitions`` are the text columns that the folders name.
+    """
+    schema = ", ".join(["value string", *(f"{c} string" for c in partitions)])
+    pieces = spark.read.schema(schema).option("lineSep", '\n  "').text(path)
+    key = r'(?s)^((?:[^"\\]++|\\.)*+)":'
+    return (pieces.where(F.col("value").rlike(key))
+            .select(*partitions, F.regexp_extract("value", key, 1).alias("key"),
+                    F.from_json(F.regexp_replace("value", key + r"\s*", ""), frame).alias("frame")))
