@@ -173,9 +173,14 @@ def test_postal_geojson(spark, base, tmp_path):
     assert spark_rows(got, 9) == spark_rows(areas.select(got.columns), 9)
 
 
-def test_frames_zones_and_features_round_trip(spark, base, tmp_path):
+def test_frames_zones_and_features_round_trip(spark, base, tmp_path, monkeypatch):
     docs = exports.flow_dataset_document(spark, base).where(F.col("index") < 2000)
-    sink.write_frames(docs, str(tmp_path / "frames"))
+    monkeypatch.setattr(sink, "FRAMES_PER_FILE", 300)
+    sink.write_frames(docs, str(tmp_path / "frames"), 1800)
+    for folder in (tmp_path / "frames").glob("provider=*"):
+        files = sorted(folder.glob("*.json"))
+        lines = [line for f in files for line in f.read_text("utf-8").splitlines()]
+        assert [json.loads(line)["index"] for line in lines] == list(range(2000)) and len(files) == 6
     schema = StructType([f for f in docs.schema.fields if f.name != "provider"]
                         + [docs.schema["provider"]])
     back = src.read_frames(spark, str(tmp_path / "frames"), schema)

@@ -1,17 +1,15 @@
-"""K-means on (lon, lat) degrees for many groups and many random starts at once.
-
-Stations are reduced to distinct positions with a weight (stations sharing a
-position always share a zone). Every iteration is one Spark job over all groups and
-all starts: positions are joined to the current centres of their group (``R * k``
-rows per group, broadcast), each (group, start, position) keeps its nearest centre,
-and new centres are weighted means. Only the centre table (bounded by groups x
-starts x k) travels through the driver between iterations, as in MLlib's k-means;
-the points never do.
-
-A start has converged when its assignment no longer changes (tracked with an XOR of
-per-position hashes); its centres are then exactly the means of their members and
-every position is assigned to a nearest centre. Per group the converged start with
-the least within-zone sum of squares wins.
+"""K-means on (lon, lat) degrees for many groups at once, with many starts.
+
+Stations are reduced to distinct positions with a weight (stations sharing a position always
+share a zone). The starts are settled first, on a hashed sample of each group's positions that is
+small enough for a task: every task runs some starts to their end. The best of them then go on
+over all positions: every iteration is one Spark job in which each position keeps its
+nearest centre and new centres are weighted means. Where the sample holds all positions, which is
+any real city, nothing is left to move and one job confirms it.
+
+Only the centre table (groups x starts that go on x k) travels through the driver between iterations; the
+positions never do. The result is a fixed point: its assignment no longer changes, so its centres
+are exactly the means of their members and every position has a nearest centre.
 """
 
 from __future__ import annotations
@@ -19,18 +17,27 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotide.profiles import KMEANS_MAX_ITER, KMEANS_RESTARTS, KMEANS_SEED
-
+from velotide.session import run_folder
 
 # Positions per task in an iteration; every position meets starts x k centres.
 POSITIONS_PER_TASK = 20_000
 
 
+# Positions of a group that the starts are settled on.
+SAMPLE_POSITIONS = 4_000
+# Degrees by which sums in another order can move a centre.
+_SAME_PLACE = 1e-11
+# Starts that a task settles.
+STARTS_PER_TASK = 25
+
+
 @dataclass
 class _Start:
     centres: dict[int, tuple[float, float]]
@@ -45,17 +52,64 @@ def _positions(points: DataFrame, group: str) -> DataFrame:
             .withColumn("pid", F.xxhash64("lon", "lat")))
 
 
-def _initial_centres(pos: DataFrame, group: str, k: int | Column, restarts: int,
-                     seed: int) -> DataFrame:
-    """``min(k, distinct positions)`` random distinct positions per (group, start)."""
-    n = Window.partitionBy(group)
-    ranked = (pos.withColumn("_kg", F.least(k if isinstance(k, Column) else F.lit(k), F.count(F.lit(1)).over(n)))
-              .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))))
-              .withColumn("_r", F.xxhash64(F.lit(seed), F.col("run"), F.col("pid")))
-              .withColumn("zone", F.row_number().over(
-                  Window.partitionBy(group, "run").orderBy("_r", "pid")) - 1))
-    return ranked.where(F.col("zone") < F.col("_kg")).select(
-        group, "run", "zone", F.col("lon").alias("cx"), F.col("lat").alias("cy"))
+def spread_start(rng: np.random.Generator, at: np.ndarray, weight: np.ndarray, k: int) -> np.ndarray:
+    """``k`` different positions, each drawn by its squared distance from those before it."""
+    chosen = [int(rng.choice(len(at), p=weight / weight.sum()))]
+    gap = ((at - at[chosen[0]]) ** 2).sum(1)
+    while len(chosen) < k:
+        odds = gap * weight
+        chosen.append(int(rng.choice(len(at), p=odds / odds.sum())))
+        gap = np.minimum(gap, ((at - at[chosen[-1]]) ** 2).sum(1))
+    return at[chosen]
+
+
+def settle(at: np.ndarray, weight: np.ndarray, centres: np.ndarray, max_iter: int
+           ) -> tuple[float, np.ndarray]:
+    """Run a start to its fixed point; an emptied zone makes it worthless."""
+    zone = np.full(len(at), -1)
+    for _ in range(max_iter):
+        distance = ((at[:, None] - centres) ** 2).sum(2)
+        nearest = distance.argmin(1)
+        if (nearest == zone).all():
+            return float((distance[np.arange(len(at)), zone] * weight).sum()), centres
+        zone = nearest
+        size = np.bincount(zone, weight, len(centres))
+        if not size.all():
+            return float("inf"), centres
+        centres = np.stack([np.bincount(zone, weight * x, len(centres)) / size for x in at.T], 1)
+    return float("inf"), centres
+
+
+def _settled_starts(pos: DataFrame, group: str, k: int | Column, restarts: int, max_iter: int,
+                    seed: int) -> DataFrame:
+    """The best of every few starts over a sample of each group: ``g``, ``part``, ``cs`` (centres)."""
+    order = Window.partitionBy(group).orderBy("pid", "lon", "lat")
+    sample = (pos.withColumn("k", k if isinstance(k, Column) else F.lit(k))
+              .withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= SAMPLE_POSITIONS)
+              .groupBy(group, "k")
+              .agg(F.sort_array(F.collect_list(F.struct("lon", "lat", "w"))).alias("at")))
+    parts = -(-restarts // STARTS_PER_TASK)
+
+    def run(table: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for name, count, at, part in table.itertuples(index=False):
+            data = np.array([(p["lon"], p["lat"], p["w"]) for p in at])
+            place, weight = data[:, :2], data[:, 2]
+            middle = place.mean(0)  # small numbers keep the squares exact
+            rng = np.random.default_rng((seed, part))
+            tries = min(STARTS_PER_TASK, restarts - part * STARTS_PER_TASK)
+            _, centres = min((settle(place - middle, weight, spread_start(
+                rng, place - middle, weight, min(count, len(place))), max_iter)
+                for _ in range(tries)), key=lambda r: r[0])
+            out.append((name, part, [(i, *c) for i, c in enumerate((centres + middle).tolist())]))
+        return pd.DataFrame(out, columns=["g", "part", "cs"])
+
+    # A row is much work, so rows are dealt out evenly and their number is kept.
+    work = (sample.select(F.col(group).alias("g"), "k", "at", F.explode(
+        F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+            .repartition(pos.sparkSession.sparkContext.defaultParallelism))
+    return work.mapInPandas(lambda batches: map(run, batches),
+                            "g string, part int, cs array<struct<zone:int,cx:double,cy:double>>")
 
 
 _CENTRE_SCHEMA = "g string, run int, cs array<struct<zone:int,cx:double,cy:double>>"
@@ -104,12 +158,12 @@ def kmeans(points: DataFrame, group: str, k: int | Column, restarts: int = KMEAN
     converges within ``max_iter`` iterations with all its zones filled.
     """
     spark = points.sparkSession
-    pos = _positions(points, group).cache()
-    n_pos = pos.count()
-    pos = pos.coalesce(max(1, math.ceil(n_pos / POSITIONS_PER_TASK))).cache()
-    starts: dict[tuple[str, int], _Start] = {}
-    for r in _initial_centres(pos, group, k, restarts, seed).collect():
-        starts.setdefault((r[group], r["run"]), _Start({})).centres[r["zone"]] = (r["cx"], r["cy"])
+    folder = run_folder(spark, "kmeans")
+    _positions(points, group).write.parquet(folder)
+    pos = spark.read.parquet(folder)
+    pos = pos.coalesce(max(1, math.ceil(pos.count() / POSITIONS_PER_TASK)))
+    starts = {(r["g"], r["part"]): _Start({c["zone"]: (c["cx"], c["cy"]) for c in r["cs"]})
+              for r in _settled_starts(pos, group, k, restarts, max_iter, seed).collect()}
 
     for _ in range(max_iter):
         if all(s.converged for s in starts.values()):
@@ -131,7 +185,8 @@ def kmeans(points: DataFrame, group: str, k: int | Column, restarts: int = KMEAN
                 fp ^= r["fp"]
             s.sse = sum(r["sse"] for r in rows)
             s.sizes = {r["zone"]: r["n"] for r in rows}
-            if fp == s.fingerprint:
+            moved = max(math.dist(s.centres[r["zone"]], (r["mx"], r["my"])) for r in rows)
+            if fp == s.fingerprint or moved < _SAME_PLACE:
                 s.converged = True
                 continue
             s.fingerprint = fp
@@ -153,6 +208,4 @@ def kmeans(points: DataFrame, group: str, k: int | Column, restarts: int = KMEAN
     means = (assigned.groupBy(group, "zone")
              .agg((F.sum(F.col("w") * F.col("lon")) / F.sum("w")).alias("cx"),
                   (F.sum(F.col("w") * F.col("lat")) / F.sum("w")).alias("cy")))
-    out = assigned.select(group, "lon", "lat", "zone").join(means, [group, "zone"])
-    pos.unpersist()
-    return out
+    return assigned.select(group, "lon", "lat", "zone").join(means, [group, "zone"])

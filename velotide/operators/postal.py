@@ -8,16 +8,13 @@ count per ring plus an on-edge test: a point is in an area when it is inside or
 some part's outer ring and not strictly inside one of that part's holes.
 
 A station outside every area takes the area with the nearest ring edge. That search
-looks at the edges listed in the cells around the station, doubling the radius in
-rounds; a nearest edge closer than the searched radius is certain, because every
-unsearched edge lies farther away.
+groups the edges by place and leaves out every group whose bounding box lies farther
+from the station than some edge must.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from velotide.session import run_folder
@@ -25,9 +22,8 @@ from velotide.session import run_folder
 
 CELL_DEGREES = 0.01
 ON_EDGE_EPS = 1e-12
-MAX_SEARCH_ROUNDS = 16
-# Factor by which the search cell widens from one round to the next.
-GROWTH = 4
+# Groups of edges along each side of the area that they cover.
+SEARCH_SIDE = 40
 
 _POLY = "array<array<array<double>>>"
 _MULTI = "array<array<array<array<double>>>>"
@@ -104,85 +100,58 @@ def containing_areas(points: DataFrame, edges: DataFrame, cell: float = CELL_DEG
             .select("station_key", "area_id").distinct())
 
 
-def nearest_areas(points: DataFrame, edges: DataFrame, cell: float = CELL_DEGREES,
-                  max_rounds: int = MAX_SEARCH_ROUNDS) -> DataFrame:
-    """(station_key, area_id, distance) of the nearest ring edge, ties to the smaller id.
+def nearest_areas(points: DataFrame, edges: DataFrame) -> DataFrame:
+    """(station_key, area_id) of the nearest ring edge, ties to the smaller id.
 
-    Search level ``r`` uses cells of size ``cell * GROWTH**r``: each station probes the
-    3 x 3 block of cells around its own, which covers every edge closer than one cell
-    size. A nearest distance below that size is therefore final; other stations go on
-    to a coarser level. A station's distance to the bounding box of all edges is a
-    lower bound on its nearest-edge distance, so it starts at the first level whose
-    cells are wider than that bound, and levels no remaining station needs are
-    skipped. The input and each round's matches are stored in a run folder under the
-    shared checkpoint root; the stations left are the stored input minus everything
-    matched so far, so every round plans over stored files only.
+    Edges are grouped by a grid of ``SEARCH_SIDE`` squared cells over all of them, and each group is
+    known by its bounding box. The nearest edge is no farther than the far corner of any box, so only
+    groups with a box within the least such distance can hold it. The boxes, bounded by the grid, go
+    to every task; the edges meet the stations in a join on the group.
     """
-    spark = points.sparkSession
-    folder = run_folder(spark, "nearest_areas")
-    # The bounding box of all edges: four numbers.
-    bx0, bx1, by0, by1 = edges.agg(
-        F.min(F.least("x1", "x2")), F.max(F.greatest("x1", "x2")),
-        F.min(F.least("y1", "y2")), F.max(F.greatest("y1", "y2"))).first()
-    gap_x = F.greatest(F.lit(bx0) - F.col("x"), F.col("x") - F.lit(bx1), F.lit(0.0))
-    gap_y = F.greatest(F.lit(by0) - F.col("y"), F.col("y") - F.lit(by1), F.lit(0.0))
-    bound = F.sqrt(gap_x * gap_x + gap_y * gap_y)
-    # First level whose cell size exceeds the bound: cell * GROWTH**level > bound.
-    first = F.greatest(F.lit(0), (F.floor(F.log(float(GROWTH), bound / cell)) + 1).cast("int"))
-    (points.select("station_key", "x", "y",
-                   F.when(bound > 0, first).otherwise(0).alias("level"))
-     .write.mode("overwrite").parquet(os.path.join(folder, "input")))
-    pts = spark.read.parquet(os.path.join(folder, "input"))
-    stored: list[str] = []
-    remaining = pts
-    level = remaining.agg(F.min("level")).first()[0]
-    for _ in range(max_rounds):
-        if level is None:
-            return (spark.read.schema(_FOUND_SCHEMA).parquet(*stored) if stored else
-                    spark.createDataFrame([], _FOUND_SCHEMA))
-        if level >= max_rounds:
-            break
-        size = cell * GROWTH ** level
-        seg_cells = edges.select("area_id", "x1", "y1", "x2", "y2", F.explode(_cells(
-            F.least("x1", "x2"), F.greatest("x1", "x2"), F.least("y1", "y2"),
-            F.greatest("y1", "y2"), size)).alias("cell"))
-        offsets = F.sequence(F.lit(-1), F.lit(1))
-        around = F.flatten(F.transform(offsets, lambda i: F.transform(offsets, lambda j: F.struct(
-            (F.floor(F.col("x") / size).cast("long") + i).alias("cx"),
-            (F.floor(F.col("y") / size).cast("long") + j).alias("cy")))))
-        probe = (remaining.where(F.col("level") <= level)
-                 .select("station_key", "x", "y", F.explode(around).alias("cell")))
-        d = _segment_distance(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"),
-                              F.col("y2"))
-        best = (probe.join(seg_cells, "cell")
-                .groupBy("station_key")
-                .agg(F.min(F.struct(d.alias("distance"), F.col("area_id"))).alias("b"))
-                .where(F.col("b.distance") < size)
-                .select("station_key", F.col("b.area_id").alias("area_id"),
-                        F.col("b.distance").alias("distance")))
-        path = os.path.join(folder, f"level={level}")
-        best.write.mode("overwrite").parquet(path)
-        stored.append(path)
-        found = spark.read.schema(_FOUND_SCHEMA).parquet(*stored)
-        remaining = pts.join(found.select("station_key"), "station_key", "left_anti")
-        # Stations not matched at this level go on at the next one at least.
-        nxt = remaining.agg(F.min(F.greatest(F.col("level"), F.lit(level + 1)))).first()[0]
-        level = nxt
-    raise RuntimeError("stations farther than the search radius from every postal area")
-
-
-_FOUND_SCHEMA = "station_key string, area_id bigint, distance double"
+    x = F.struct(F.min(F.least("x1", "x2")).alias("low"), F.max(F.greatest("x1", "x2")).alias("high"))
+    y = F.struct(F.min(F.least("y1", "y2")).alias("low"), F.max(F.greatest("y1", "y2")).alias("high"))
+    extent = edges.agg(x.alias("x"), y.alias("y")).first()
+    if extent.x.low is None:
+        return points.select("station_key", F.lit(None).cast("long").alias("area_id")).limit(0)
+
+    def place(a: str, b: str, side: Row) -> Column:
+        share = ((F.col(a) + F.col(b)) / 2 - side.low) / max(side.high - side.low, 1e-300)
+        return F.least(F.floor(share * SEARCH_SIDE), F.lit(SEARCH_SIDE - 1))
+
+    grouped = edges.withColumn("cell", place("x1", "x2", extent.x) * SEARCH_SIDE
+                               + place("y1", "y2", extent.y))
+    boxes = grouped.groupBy("cell").agg(x.alias("x"), y.alias("y")).agg(
+        F.collect_list(F.struct("cell", "x", "y"))).scalar()
+
+    def near(at: str, side: Column) -> Column:
+        return F.greatest(side["low"] - F.col(at), F.col(at) - side["high"], F.lit(0.0))
+
+    def far(at: str, side: Column) -> Column:
+        return F.greatest(F.abs(side["low"] - F.col(at)), F.abs(side["high"] - F.col(at)))
+
+    bound = F.array_min(F.transform("boxes", lambda b: F.hypot(far("x", b["x"]), far("y", b["y"]))))
+    probes = (points.select("station_key", "x", "y", boxes.alias("boxes"))
+              .withColumn("bound", bound * (1 + 1e-9))
+              .select("station_key", "x", "y", F.explode(F.filter("boxes", lambda b: F.hypot(
+                  near("x", b["x"]), near("y", b["y"])) <= F.col("bound")).getField("cell")).alias("cell")))
+    distance = _segment_distance(F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"),
+                                 F.col("y2"))
+    return (probes.join(grouped, "cell").groupBy("station_key")
+            .agg(F.min(F.struct(distance.alias("distance"), "area_id"))["area_id"].alias("area_id")))
 
 
 def assign_areas(stations: DataFrame, areas: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """Each station's containing area (smallest id), else its nearest area."""
-    edges = ring_edges(areas).cache()
+    spark, folder = areas.sparkSession, run_folder(areas.sparkSession, "postal_areas")
+    ring_edges(areas).write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
     pts = stations.select("station_key", F.col("lon").alias("x"), F.col("lat").alias("y"))
-    inside = containing_areas(pts, edges, cell).groupBy("station_key") \
-        .agg(F.min("area_id").alias("area_id")).withColumn("inside", F.lit(True)).cache()
+    (containing_areas(pts, edges, cell).groupBy("station_key")
+     .agg(F.min("area_id").alias("area_id")).withColumn("inside", F.lit(True))
+     .write.parquet(f"{folder}/inside"))
+    inside = spark.read.parquet(f"{folder}/inside")
     outside = pts.join(inside, "station_key", "left_anti")
-    near = nearest_areas(outside, edges, cell).select("station_key", "area_id") \
-        .withColumn("inside", F.lit(False))
+    near = nearest_areas(outside, edges).withColumn("inside", F.lit(False))
     props = areas.select("area_id", "postal_code", "po_name", "state", "borough")
     return (inside.unionByName(near).join(props, "area_id")
             .select("station_key", "area_id", "postal_code", "po_name", "state", "borough",

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import haversine_m
+from velotide.operators.balanced import balanced_zones
 from velotide.operators.kmeans import kmeans
 from velotide.operators.pairs import ordered_pairs
-from velotide.profiles import (DEFAULT_ZONES, KMEANS_MAX_ITER, KMEANS_RESTARTS, KMEANS_SEED,
-                               SNAPSHOT_SMALL_ZONE, SNAPSHOT_ZONES, ZONE_EARTH_RADIUS_M)
+from velotide.profiles import (DEFAULT_ZONES, EQUAL_ZONE_RESTARTS, KMEANS_MAX_ITER,
+                               KMEANS_RESTARTS, KMEANS_SEED, SNAPSHOT_SMALL_ZONE, SNAPSHOT_ZONES, ZONE_EARTH_RADIUS_M)
 from velotide.session import run_folder
 
 
@@ -45,6 +46,20 @@ def zone_stations(stations: DataFrame, group: str, key: str, k: int | Column = D
                            F.col("cx").alias("centroid_lon"), F.col("cy").alias("centroid_lat"))
 
 
+def equal_zones(stations: DataFrame, group: str, key: str, k: int = DEFAULT_ZONES,
+                restarts: int = EQUAL_ZONE_RESTARTS, seed: int = KMEANS_SEED) -> DataFrame:
+    """Assign every station to one of ``k`` compact zones whose sizes differ by one at most.
+
+    Output: group, key, zone_id (text from '0'), n_stations, centroid_lon, centroid_lat.
+    """
+    labelled = _relabel(balanced_zones(stations, group, key, k, restarts, seed), group, key)
+    zone = Window.partitionBy(group, "zone")
+    return labelled.join(stations.select(group, key, "lon", "lat"), [group, key]).select(
+        group, key, F.col("zone").cast("string").alias("zone_id"),
+        F.count(F.lit(1)).over(zone).alias("n_stations"),
+        F.avg("lon").over(zone).alias("centroid_lon"), F.avg("lat").over(zone).alias("centroid_lat"))
+
+
 def check_zone_size(assigned: DataFrame, group: str, k: int, zone_size: int) -> None:
     """Fail when a group's station count differs from ``k * zone_size`` (a zoning
     asked for zones of a given size)."""

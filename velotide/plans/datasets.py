@@ -19,9 +19,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotide.functions import timegrid as tg
 from velotide.operators import exports as ex
 from velotide.operators import zones as zn
 from velotide.plans import demand, exports, inputs, occupancy, weather, zones
+from velotide.profiles import (DEFAULT_ZONES, DEMAND_BUCKET_SECONDS, FLOW_BIN_SECONDS, FLOW_END,
+                               FLOW_START, MODEL_SPLITS, OCCUPANCY_BIN_SECONDS, OCCUPANCY_END, OCCUPANCY_START)
 from velotide.sinks import files as sink
 
 NODE_PROPERTIES = ("station_key", "name", "capacity")
@@ -41,7 +44,8 @@ def export_flow_dataset(spark: SparkSession, base: str, out: str) -> None:
     """The flow dataset of every provider with its nodes, zones, used stations and
     weather statistics."""
     docs = exports.flow_dataset_document(spark, base)
-    sink.write_frames(docs, os.path.join(out, "frames"))
+    bins = tg.n_bins(FLOW_START, FLOW_END, FLOW_BIN_SECONDS)
+    sink.write_frames(docs, os.path.join(out, "frames"), bins)
     _write_json(exports.node_export(spark, base), os.path.join(out, "nodes"), "provider")
     _write_text(sink.zones_document(zones.zone_export(spark, base), "provider"),
                 os.path.join(out, "zones"), "provider")
@@ -54,11 +58,9 @@ def export_flow_dataset(spark: SparkSession, base: str, out: str) -> None:
 def export_zone_flow_datasets(spark: SparkSession, base: str, out: str) -> None:
     """The training and evaluation datasets of the chosen regions, each in its own folder, with
     the nodes, zones and stations they share and the weather statistics."""
-    keys = ("provider", "split")
-    (exports.zone_flow_datasets(spark, base).repartitionByRange(*keys, "index")
-     .sortWithinPartitions(*keys, "index").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", False)
-     .partitionBy(*keys).json(os.path.join(out, "frames")))
+    bins = max(tg.n_bins(s.start, s.end, FLOW_BIN_SECONDS) for s in MODEL_SPLITS)
+    sink.write_frames(exports.zone_flow_datasets(spark, base), os.path.join(out, "frames"), bins,
+                      ("provider", "split"), keep_others=True)
     selected = exports.region_stations(spark, base).withColumn("zone_id", F.col("region_id"))
     _write_json(exports.nodes_among(spark, base, selected, selected), os.path.join(out, "nodes"),
                 "provider")
@@ -74,7 +76,8 @@ def export_demand_dataset(spark: SparkSession, base: str, out: str) -> None:
     """The demand dataset with its missing-station report and the stations it uses
     (as a list and as GeoJSON)."""
     frames = demand.demand_dataset(spark, base)
-    sink.write_frames(frames, os.path.join(out, "frames"))
+    bins = tg.n_bins(FLOW_START, FLOW_END, DEMAND_BUCKET_SECONDS)
+    sink.write_frames(frames, os.path.join(out, "frames"), bins)
     sink.write_records(demand.missing_station_report(spark, base),
                        os.path.join(out, "missing_stations"))
     used = (frames.select("provider", F.explode(F.map_keys("stations")).alias("station_key"))
@@ -96,16 +99,26 @@ def export_occupancy_dataset(spark: SparkSession, base: str, out: str,
         return df if cities is None else df.where(F.col("city").isin(*cities))
 
     docs = only(occupancy.occupancy_dataset_document(spark, base))
-    (docs.repartitionByRange("city", "index").sortWithinPartitions("city", "index")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", False).partitionBy("city").json(os.path.join(out, "frames")))
+    bins = tg.n_bins(OCCUPANCY_START, OCCUPANCY_END, OCCUPANCY_BIN_SECONDS)
+    sink.write_frames(docs, os.path.join(out, "frames"), bins, ("city",), keep_others=True)
     _write_json(only(exports.occupancy_node_export(spark, base)), os.path.join(out, "nodes"),
                 "city")
     zone_rows = city_zones(spark, base, zones.zoning_two_pass(spark, base))
     _write_text(only(sink.zones_document(zone_rows, "city")), os.path.join(out, "zones"), "city")
 
 
-def exportcity_zones(spark: SparkSession, base: str, out: str) -> None:
+def export_equal_zones(spark: SparkSession, base: str, out: str, k: int = DEFAULT_ZONES,
+                       zone_size: int | None = None) -> None:
+    """The zones document of every provider with zones of equal size."""
+    zoned = zones.zoning_equal_size(spark, base, k, zone_size).select("provider", "station_key",
+                                                                       "zone_id")
+    members = inputs.feed_catalogue(spark, base).join(zoned, ["provider", "station_key"])
+    summary = zn.zone_summary(members, "provider", "station_key", "feed_pos")
+    zone_rows = zn.zone_export(summary, zn.zone_distances(summary, "provider"), "provider")
+    _write_text(sink.zones_document(zone_rows, "provider"), os.path.join(out, "zones"), "provider")
+
+
+def export_city_zones(spark: SparkSession, base: str, out: str) -> None:
     """The zones document of every snapshot city, zoned with the city's own settings."""
     zone_rows = city_zones(spark, base, zones.zoning_city_settings(spark, base))
     _write_text(sink.zones_document(zone_rows, "city"), os.path.join(out, "zones"), "city")

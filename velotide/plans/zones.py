@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from velotide.operators import zones as zn
 from velotide.plans import inputs
-from velotide.profiles import CITY_ZONES, OTHER_CITY_ZONES, ZoneSetting
+from velotide.profiles import CITY_ZONES, DEFAULT_ZONES, OTHER_CITY_ZONES, ZoneSetting
 from velotide.sinks.materialize import reuse
 
 HISTORY_TABLES = ("station_versions", "dock_readings")
@@ -22,13 +22,16 @@ def zoned_feed_stations(spark: SparkSession, base: str, region: str | None = Non
     return stations
 
 
-def zoning_with_size(spark: SparkSession, base: str, k: int, zone_size: int,
-                     region: str | None = None) -> DataFrame:
-    """K-means zones of a region, checked to hold ``k * zone_size`` stations."""
-    assigned = zn.zone_stations(zoned_feed_stations(spark, base, region), "provider",
-                                "station_key", k)
-    zn.check_zone_size(assigned, "provider", k, zone_size)
-    return assigned
+def zoning_equal_size(spark: SparkSession, base: str, k: int = DEFAULT_ZONES,
+                      zone_size: int | None = None, region: str | None = None) -> DataFrame:
+    """Each provider's stations in ``k`` compact zones of equal size, or one apart.
+
+    With ``zone_size``, fails unless every provider has exactly ``k * zone_size`` stations.
+    """
+    stations = zoned_feed_stations(spark, base, region)
+    if zone_size is not None:
+        zn.check_zone_size(stations, "provider", k, zone_size)
+    return zn.equal_zones(stations, "provider", "station_key", k)
 
 
 def zoning_kmeans(spark: SparkSession, base: str) -> DataFrame:

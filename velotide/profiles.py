@@ -73,6 +73,8 @@ DEFAULT_ZONES = 10
 KMEANS_RESTARTS = 100
 KMEANS_MAX_ITER = 30_000
 KMEANS_SEED = 0
+# Equal sizes make for more poor starts, so more are tried.
+EQUAL_ZONE_RESTARTS = 300
 SNAPSHOT_ZONES = 10
 SNAPSHOT_SMALL_ZONE = 5
 

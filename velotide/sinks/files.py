@@ -15,10 +15,22 @@ from pyspark.sql import functions as F
 from velotide.functions.geo import point_geometry
 
 
-def write_frames(frames: DataFrame, path: str, group_cols: tuple[str, ...] = ("provider",)) -> None:
-    """Dataset frames as JSON Lines under ``path/<group>=<value>/``, ordered by index."""
-    (frames.repartitionByRange(*group_cols, "index").sortWithinPartitions(*group_cols, "index")
+FRAMES_PER_FILE = 10_000
+
+
+def write_frames(frames: DataFrame, path: str, bins: int,
+                 group_cols: tuple[str, ...] = ("provider",), keep_others: bool = False) -> None:
+    """Dataset frames as JSON Lines under ``path/<group>=<value>/``, ordered by index.
+
+    ``bins`` is the number of frames that a group is expected to have. It tells each frame's file
+    from its index, so nothing is sampled or computed twice to find the ranges. With
+    ``keep_others``, folders of groups that ``frames`` lacks stay as they are.
+    """
+    files = max(1, -(-bins // FRAMES_PER_FILE))
+    file = F.least(F.floor(F.col("index") / FRAMES_PER_FILE), F.lit(files - 1)).cast("int")
+    (frames.repartitionById(files, file).sortWithinPartitions(*group_cols, "index")
      .write.mode("overwrite").option("ignoreNullFields", False)
+     .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
      .partitionBy(*group_cols).json(path))
 
 
