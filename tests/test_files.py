@@ -18,6 +18,7 @@ from tests.oracle_compare import spark_rows
 from velotide.operators import exports as ex
 from velotide.plans import exports, inputs, zones
 from velotide.sinks import files as sink
+from velotide.sources import archives
 from velotide.sources import files as src
 from velotide.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def test_zipped_archives(spark, base, tmp_path):
         with zipfile.ZipFile(tmp_path / f"archive{i}.zip", "w") as z:
             z.writestr(f"folder/{name}", "\n".join(t for _, t in sorted(rows)) + "\n")
             z.writestr(f"__MACOSX/folder/._{name}", "not a csv")
-    got = src.read_trip_archives(spark, str(tmp_path / "*.zip"))
+    got = archives.read_trip_archives(spark, str(tmp_path / "*.zip"))
     cols = ["file_name", "line_no", "text"]
     assert spark_rows(got.select(cols), 6) == spark_rows(lines.select(cols), 6)
 
@@ -221,6 +222,6 @@ def test_zipped_modern_trip_files(spark, base, tmp_path):
             lines.append(",".join(_field(r[c]) if c in r.asDict() else '"red"' for c in order))
         with zipfile.ZipFile(tmp_path / f"{i}.zip", "w") as z:
             z.writestr(name, "\n".join(lines) + "\n")
-    raw = src.read_trip_archives(spark, str(tmp_path / "*.zip"))
+    raw = archives.read_trip_archives(spark, str(tmp_path / "*.zip"))
     got = src.trip_rows_from_lines(raw, header_map={"tripid": "ride_id"})
     assert spark_rows(got, 6) == spark_rows(records.select(got.columns), 6)

@@ -153,3 +153,15 @@ def test_region_datasets_are_written_with_their_stations(spark, data_dir, tmp_pa
     assert nodes and {r.zone_id for r in nodes} <= set(ZONE_FLOW_REGIONS)
     for r in nodes:
         assert {n.station_id for n in r.neighbours} <= {m.station_key for m in nodes}
+
+
+def test_conflicting_readings_count_against_all_earlier_ones(spark):
+    """Bikes 3, 5, 3 at one time: the second and the third differ from an earlier reading."""
+    at = datetime(2022, 1, 1)
+    rows = [(i, "c", s, at, 9, b, 0, 1) for i, (s, b) in enumerate(
+        [("a", 3), ("a", 5), ("a", 3), ("b", None), ("b", None), ("b", 2), ("b", None)])]
+    frame = spark.createDataFrame(
+        rows, "reading_row long, city string, tfl_id string, timestamp timestamp_ntz, "
+              "total_docks int, bikes int, ebikes int, spaces int")
+    got = {r.station_id: (r.n_repeated, r.n_conflicting) for r in oc.gap_report(frame).collect()}
+    assert got == {"a": (1, 2), "b": (2, 2)}

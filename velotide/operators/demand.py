@@ -97,9 +97,9 @@ def demand_frames(flagged: DataFrame, keep_empty: bool = True) -> DataFrame:
     station to its counts.
 
     With ``keep_empty`` every bucket of ``flagged`` is a frame, even if all its
-    stations were left out; otherwise only buckets with a kept station. Stations and
-    buckets come from one pass: left-out rows contribute no map entry. Buckets are few
-    next to trips (six a day per provider), so numbering them per provider is cheap.
+    stations were left out; otherwise only buckets with a kept station. Left-out rows
+    contribute no map entry. Only the dates are numbered in one task per provider (six a
+    day), and the numbers joined to the station maps, which stay spread out.
     """
     entry = F.when(F.col("keep"), F.struct(
         F.col("station"),
@@ -109,8 +109,10 @@ def demand_frames(flagged: DataFrame, keep_empty: bool = True) -> DataFrame:
     per_bucket = (rows.groupBy("provider", "date")
                   .agg(F.map_from_entries(F.collect_list(entry)).alias("stations")))
     w = Window.partitionBy("provider").orderBy("date")
-    return per_bucket.select(
-        "provider", (F.row_number().over(w) - 1).cast("long").alias("index"),
+    numbers = rows.select("provider", "date").distinct().select(
+        "provider", "date", (F.row_number().over(w) - 1).cast("long").alias("index"))
+    return per_bucket.join(numbers, ["provider", "date"]).select(
+        "provider", "index",
         tg.spaced_label(F.col("date")).alias("date"),
         F.size("stations").cast("long").alias("n_stations"), "stations")
 

@@ -197,7 +197,7 @@ def gap_report(dock_readings: DataFrame, start: datetime = OCCUPANCY_START,
 
     A later reading at the same station and time as an earlier one is *repeated* when
     its counts equal any earlier reading's, and *conflicting* when its bikes differ from
-    the first reading's.
+    any earlier reading's. It can be both.
     """
     n = tg.n_bins(start, end, width_s)
     r = dock_readings.select("city", F.col("tfl_id").alias("station_id"), "timestamp",
@@ -207,11 +207,16 @@ def gap_report(dock_readings: DataFrame, start: datetime = OCCUPANCY_START,
              .where((F.col("slot") >= 0) & (F.col("slot") < n))
              .groupBy("city", "station_id", "slot").agg(F.lit(1).alias("_one"))
              .groupBy("city", "station_id").agg(F.count(F.lit(1)).alias("n_slots_covered")))
-    w = Window.partitionBy("city", "station_id", "timestamp").orderBy("reading_row")
+    earlier = (Window.partitionBy("city", "station_id", "timestamp").orderBy("reading_row")
+               .rowsBetween(Window.unboundedPreceding, -1))
     alike = Window.partitionBy("city", "station_id", "timestamp", "bikes", "ebikes",
                                "total_docks", "spaces").orderBy("reading_row")
+    # Null bikes are a value of their own: earlier readings all agree with this one only if the
+    # least and the greatest of them do.
+    bikes = F.struct("bikes")
+    other = ~(F.min(bikes).over(earlier).eqNullSafe(bikes) & F.max(bikes).over(earlier).eqNullSafe(bikes))
     flagged = r.select("city", "station_id", (F.row_number().over(alike) > 1).alias("rep"),
-                       (~F.col("bikes").eqNullSafe(F.first("bikes").over(w))).alias("con"))
+                       (other & F.min(bikes).over(earlier).isNotNull()).alias("con"))
     dup = (flagged.groupBy("city", "station_id")
            .agg(F.count_if("rep").alias("n_repeated"), F.count_if("con").alias("n_conflicting")))
     return (dup.join(slots, ["city", "station_id"], "left")

@@ -85,20 +85,19 @@ SELECT c.city, c.idx AS "index", c.station_id, c.change, s.n AS n_city_stations
 FROM occ_changes c JOIN sizes s USING (city)"""
 
 SNAPSHOT_GAP_REPORT_SQL = """
-WITH firsts AS (
-  SELECT *,
-    first_value(bikes) OVER w AS b0,
-    row_number() OVER (PARTITION BY city, tfl_id, "timestamp", bikes, ebikes, total_docks, spaces
-                       ORDER BY reading_row) AS alike
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY city, tfl_id, "timestamp", bikes, ebikes, total_docks,
+                               spaces ORDER BY reading_row) AS alike
   FROM dock_readings
-  WINDOW w AS (PARTITION BY city, tfl_id, "timestamp" ORDER BY reading_row
-               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ),
 dups AS (
   SELECT city, tfl_id,
     count(*) FILTER (WHERE alike > 1) AS n_repeated,
-    count(*) FILTER (WHERE bikes IS DISTINCT FROM b0) AS n_conflicting
-  FROM firsts GROUP BY 1, 2
+    count(*) FILTER (WHERE EXISTS (
+      SELECT 1 FROM dock_readings e WHERE e.city = n.city AND e.tfl_id = n.tfl_id
+        AND e."timestamp" = n."timestamp" AND e.reading_row < n.reading_row
+        AND e.bikes IS DISTINCT FROM n.bikes)) AS n_conflicting
+  FROM numbered n GROUP BY 1, 2
 ),
 slots AS (
   SELECT city, tfl_id, count(DISTINCT date_diff('minute', TIMESTAMP '2022-01-01', time_bucket(

@@ -3,8 +3,8 @@
 Each reader returns a DataFrame with the columns of one stored table, so the
 operators run the same on files fresh from a provider and on the Parquet tables:
 
-- zipped monthly trip archives -> raw CSV lines (``trip_file_lines``), and modern-layout
-  lines -> ``trip_records`` rows bound by each file's own header,
+- modern-layout CSV lines of archives (``sources.archives``) -> ``trip_records`` rows bound by
+  each file's own header,
 - trip CSV files with the modern header -> ``trip_records``,
 - dock snapshot, station history and system summary CSV files,
 - station feeds, fleet statistics and weather responses as JSON,
@@ -17,12 +17,6 @@ for JSON, and for CSV the file name and line position within the file.
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,48 +24,6 @@ from pyspark.sql.types import StructType
 from velotide.functions.ids import provider_of_file
 from velotide.sources.legacy_lines import CSV_OPTIONS
 
-# Lines of an archive member that are held at once.
-LINES_PER_BATCH = 20_000
-
-LINES_SCHEMA = "file_name string, line_no int, text string"
-
-
-def _archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch.column("content").to_pylist():
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if member.endswith("/") or not member.lower().endswith(".csv"):
-                        continue
-                    name = member.rsplit("/", 1)[-1]
-                    if name.startswith("._"):
-                        continue
-                    # Only a line feed ends a line; names may hold other line separators.
-                    text = io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="\n")
-                    first = 0
-                    while lines := [x.rstrip("\n").removesuffix("\r")
-                                    for x in islice(text, LINES_PER_BATCH)]:
-                        yield pa.RecordBatch.from_pydict(
-                            {"file_name": [name] * len(lines),
-                             "line_no": list(range(first, first + len(lines))), "text": lines},
-                            schema=pa.schema([("file_name", pa.string()), ("line_no", pa.int32()),
-                                              ("text", pa.string())]))
-                        first += len(lines)
-
-
-def read_trip_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every line of every CSV member of the given ZIP archives, as
-    ``(line_id, file_name, line_no, text)``.
-
-    A ZIP archive cannot be split, so each archive is one task (``binaryFile`` holds
-    an archive whole); many archives spread over many tasks. The lines are unpacked in
-    Arrow batches inside the task and never reach the driver. ``line_id`` is unique
-    but not consecutive.
-    """
-    files = spark.read.format("binaryFile").load(paths).select("content")
-    lines = files.mapInArrow(_archive_lines, LINES_SCHEMA)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-
 
 def _with_position(df: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``_block``, the start of the file split a row came in."""
