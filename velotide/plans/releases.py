@@ -8,6 +8,8 @@ datasets, the stations as GeoJSON points.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,37 +49,41 @@ def _nodes_document(nodes: DataFrame, key: str, fields: tuple[str, ...]) -> Data
             .select("dataset", F.to_json(document, {"ignoreNullFields": "false"}).alias("value")))
 
 
-def _flow_files(spark: SparkSession, base: str) -> DataFrame:
+def _keep(table: DataFrame, name: str) -> DataFrame:
+    """Store a small table that several files are made from, so that their plans stay small."""
+    path = run_folder(table.sparkSession, f"release_{name}")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _flow_files(spark: SparkSession, base: str) -> Iterator[tuple[str, DataFrame]]:
     """Nodes, zones and GeoJSON points of every provider and subset size."""
     dataset = F.struct(F.col("provider").alias("source"), F.col("n").cast("string").alias("variant"))
-    picked = (stations.nearest_stations(spark, base).select("provider", "n", "station_key")
-              .join(inputs.feed_catalogue(spark, base), ["provider", "station_key"])
-              .withColumn("dataset", dataset))
+    picked = _keep(stations.nearest_stations(spark, base).select("provider", "n", "station_key")
+                   .join(inputs.feed_catalogue(spark, base), ["provider", "station_key"])
+                   .withColumn("dataset", dataset), "stations")
     zoned = picked.select("dataset", "provider", "station_key").join(
         zones.zoning_kmeans(spark, base), ["provider", "station_key"])
     ratio = picked.select("dataset", "provider").distinct().join(
-        stations.fill_ratio_from_stats(spark, base), "provider").drop("provider")
+        _keep(stations.fill_ratio_from_stats(spark, base), "ratio"), "provider").drop("provider")
     # A subset has a few dozen stations, so its distances need no tiles.
     near = st.neighbour_lists(st.station_distances(picked, "dataset", "station_key", tiles=1), "dataset")
     fields = ("name", "capacity", "lon", "lat", "region_id", "short_name")
-    nodes = ex.node_rows(picked, near, zoned, ratio, "dataset", "station_key", fields)
-    used = zones.zone_export(spark, base).join(
+    yield "nodes", _nodes_document(
+        ex.node_rows(picked, near, zoned, ratio, "dataset", "station_key", fields), "station_key", fields)
+    used = _keep(zones.zone_export(spark, base), "zones").join(
         zoned.select("dataset", "provider", "zone_id").distinct(), ["provider", "zone_id"])
-    points = sink.feature_collections(picked, "dataset", "station_key", NODE_PROPERTIES)
-    return (_nodes_document(nodes, "station_key", fields).withColumn("part", F.lit("nodes"))
-            .unionByName(sink.zones_document(used, "dataset").withColumn("part", F.lit("zones")))
-            .unionByName(points.withColumn("part", F.lit("stations"))))
+    yield "zones", sink.zones_document(used, "dataset")
+    yield "stations", sink.feature_collections(picked, "dataset", "station_key", NODE_PROPERTIES)
 
 
-def _occupancy_files(spark: SparkSession, base: str) -> DataFrame:
+def _occupancy_files(spark: SparkSession, base: str) -> Iterator[tuple[str, DataFrame]]:
     """Nodes and zones of every snapshot city, the same for all its splits."""
     dataset = F.struct(F.col("city").alias("source"), F.lit("all").alias("variant"))
     nodes = exports.occupancy_node_export(spark, base).withColumn("dataset", dataset)
+    yield "nodes", _nodes_document(nodes, "station_id", ("capacity", "lon", "lat"))
     zone_rows = city_zones(spark, base, zones.zoning_two_pass(spark, base))
-    return (_nodes_document(nodes, "station_id", ("capacity", "lon", "lat"))
-            .withColumn("part", F.lit("nodes"))
-            .unionByName(sink.zones_document(zone_rows.withColumn("dataset", dataset), "dataset")
-                         .withColumn("part", F.lit("zones"))))
+    yield "zones", sink.zones_document(zone_rows.withColumn("dataset", dataset), "dataset")
 
 
 def write_releases(spark: SparkSession, base: str, out: str) -> None:
@@ -91,9 +97,10 @@ def write_releases(spark: SparkSession, base: str, out: str) -> None:
              _occupancy_files(spark, base), OCCUPANCY_SPLITS)):
         folder = f"{out}/kind={kind}"
         sink.write_documents(frames.withColumn("part", F.lit("dataset")), folder, keys)
-        (files.select("dataset.*", "part", "value",
-                      F.explode(F.array(*(F.lit(s.name) for s in splits))).alias("split"))
-         .write.mode("append").partitionBy(*keys).text(folder))
+        names = F.explode(F.array(*(F.lit(s.name) for s in splits))).alias("split")
+        for part, documents in files:
+            (documents.select("dataset.*", "value", names).withColumn("part", F.lit(part))
+             .write.mode("append").partitionBy(*keys).text(folder))
 
 
 def release_report(spark: SparkSession, out: str) -> DataFrame:
