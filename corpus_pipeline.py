@@ -14,15 +14,18 @@ from velotide.llm.storage import Workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and texts without letters.
+    """Name the language of documents that lack one, and drop those in none.
 
-    Where no document names its language there is nothing to compare with, and letters suffice.
+    Null texts and texts without letters are in no language. Where no document names its language
+    there is nothing to compare with, so texts with letters stay as they are.
     """
     profiles = Workspace(spark, "languages").keep(language_id.learn_profiles(docs), "profiles")
     if profiles.isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.language_column(profiles)
-    return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
+    # A generator keeps the filter from being computed apart from the column.
+    found = F.explode(F.array(language_id.language_column(profiles)["lang_pred"])).alias("_language")
+    return (docs.select("*", found).where(F.col("_language") != language_id.UNDETERMINED)
+            .withColumn("lang", F.coalesce("lang", "_language")).drop("_language"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,8 +44,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of equal row counts."""
-    return sharding.shard(docs, ["doc_id", "text"])
+    """Shuffle the documents into shards of equal row counts.
+
+    Every row is shuffled by itself, so the repeats of a document land apart.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    return sharding.shard(rows, ["_row"]).drop("_row")
 
 
 STAGES = [
