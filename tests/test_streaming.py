@@ -153,3 +153,28 @@ def test_streams_read_any_path_that_spark_reads(spark, base, tmp_path):
         jobs.await_all([jobs.read_stream(spark, source).writeStream.format("parquet")
                         .option("checkpointLocation", marks).trigger(availableNow=True).start(out)])
         assert spark.read.parquet(out).count() == want
+
+
+def test_counts_keep_no_running_state(spark, base, sources, tmp_path):
+    """Neither the rides seen nor the totals are held in executors between batches."""
+    rec, lin = sources("trip_records", parts=1), sources("trip_file_lines", parts=1)
+    rec.arrive(range(1))
+    lin.arrive(range(1))
+    cat = inputs.feed_catalogue(spark, base).select("provider", "station_key")
+    started = [*jobs.start_demand_counts(spark, rec.folder, lin.folder, str(tmp_path / "demand")),
+               *jobs.start_flow_counts(spark, rec.folder, lin.folder, cat, str(tmp_path / "flows"))]
+    jobs.await_all(started)
+    assert all(q.recentProgress and not p.stateOperators for q in started for p in q.recentProgress)
+
+
+def test_first_log_keeps_each_key_once(spark, tmp_path):
+    from velotide.streaming.sinks import FirstLog, SumLog
+
+    rides = FirstLog(str(tmp_path / "rides"), "k")
+    sums = SumLog(str(tmp_path / "sums"), ["g"], compact_every=2)
+    batches = [["a", "b", "b", None], ["b", "c", None], ["d", "a"]]
+    for i in (0, 1, 1, 2, 2):  # batches 1 and 2 are replayed
+        rows = spark.createDataFrame([(k, "x") for k in batches[i]], "k string, g string")
+        sums.append(rides.add(rows, i).groupBy("g").count(), i)
+    assert sorted(str(r.k) for r in spark.read.parquet(rides.path).collect()) == ["None", "a", "b", "c", "d"]
+    assert [tuple(r) for r in sums.read(spark).collect()] == [("x", 5)]

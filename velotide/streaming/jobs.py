@@ -9,6 +9,7 @@ maintains.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from velotide.operators.trips import with_duration
 from velotide.profiles import LEGACY_COLUMNS
 from velotide.sources.legacy_lines import CSV_OPTIONS, FIFTEEN_FIELDS, _CSV_SCHEMA
 from velotide.sources.tables import table_path
-from velotide.streaming.sinks import GroupReplaceLog, UpsertLog
+from velotide.streaming.sinks import FirstLog, GroupReplaceLog, SumLog, UpsertLog
 
 # The quoted header line of the legacy layout; inside a stream a line equal to it is
 # a (repeated) header.
@@ -54,7 +55,7 @@ def _folders(out: str) -> dict[str, str]:
 
 
 def trip_stream(trip_records: DataFrame, trip_file_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed trips (each ride once across all batches) and rejected legacy lines."""
+    """Parsed trips, copies included, and rejected legacy lines."""
     modern = trip_records.select(
         "ride_id", "provider", period_of_file(F.col("source_file")).alias("period"),
         F.col("started_at").alias("start_time"), F.col("ended_at").alias("stop_time"),
@@ -74,26 +75,42 @@ def trip_stream(trip_records: DataFrame, trip_file_lines: DataFrame) -> tuple[Da
         provider_of_file(F.col("file_name")).alias("provider"),
         period_of_file(F.col("file_name")).alias("period"), "start_time", "stop_time",
         F.col("_f.f3").alias("start_station_id"), F.col("_f.f7").alias("stop_station_id"))
-    trips = (modern.unionByName(legacy).dropDuplicates(["ride_id"])
-             .select("ride_id", "provider", "period", "start_time", "stop_time",
-                     clean_station_id(F.col("start_station_id")).alias("start_station_id"),
-                     clean_station_id(F.col("stop_station_id")).alias("stop_station_id")))
+    trips = modern.unionByName(legacy).select(
+        "ride_id", "provider", "period", "start_time", "stop_time",
+        clean_station_id(F.col("start_station_id")).alias("start_station_id"),
+        clean_station_id(F.col("stop_station_id")).alias("stop_station_id"))
     return with_duration(trips), rejects
 
 
+def _start_rides(trips: DataFrame, folders: dict[str, str],
+                 on_rides: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Pass each micro-batch's new rides to ``on_rides``, every ride once across all batches."""
+    rides = FirstLog(folders["store"], "ride_id")
+    return (trips.writeStream.option("checkpointLocation", folders["checkpoint"])
+            .foreachBatch(lambda batch, i: on_rides(rides.add(batch, i), i))
+            .trigger(availableNow=True).start())
+
+
 def start_trip_ingest(spark: SparkSession, records: str, lines: str, out: str) -> list[StreamingQuery]:
-    """Trips appended once per ride to ``out/table`` (partitioned by provider and
-    period); rejected legacy lines to ``out/rejects``. The file sink is exactly-once."""
+    """Trips appended once per ride to ``out/table`` (partitioned by micro-batch, provider and
+    period); rejected legacy lines to ``out/rejects``. A replayed batch replaces its own files."""
     f = _folders(out)
     trips, rejects = trip_stream(read_stream(spark, records), read_stream(spark, lines))
-    q1 = (trips.where(F.col("stop_time") > F.col("start_time")).writeStream
-          .format("parquet").option("path", f["table"]).option("checkpointLocation", f["checkpoint"])
-          .partitionBy("provider", "period").trigger(availableNow=True).start())
+
+    def on_rides(rides: DataFrame, batch_id: int) -> None:
+        (rides.where(F.col("stop_time") > F.col("start_time")).write.mode("overwrite")
+         .partitionBy("provider", "period").parquet(os.path.join(f["table"], f"_batch={batch_id}")))
+
+    q1 = _start_rides(trips, f, on_rides)
     q2 = (rejects.writeStream.format("parquet").option("path", f["rejects"])
           .option("checkpointLocation", f["checkpoint_rejects"]).trigger(availableNow=True).start())
     return [q1, q2]
 
 
+# What one row of the maintained counts stands for.
+DEMAND_KEYS = ["provider", "date", "station", "operation"]
+FLOW_KEYS = ["provider", "index", "station_id"]
+
 # Tables written by the ingest jobs, read back with partition values kept as text.
 TRIP_TABLE_SCHEMA = ("ride_id string, start_time timestamp_ntz, stop_time timestamp_ntz, "
                      "start_station_id string, stop_station_id string, duration_s bigint, "
@@ -105,7 +122,7 @@ SNAPSHOT_TABLE_SCHEMA = ("station_id string, ts timestamp_ntz, capacity int, bik
 
 
 def trip_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(_folders(out)["table"])
+    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(_folders(out)["table"]).drop("_batch")
 
 
 def reject_result(spark: SparkSession, out: str) -> DataFrame:
@@ -155,40 +172,37 @@ def weather_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_demand_counts(spark: SparkSession, records: str, lines: str, out: str) -> list[StreamingQuery]:
-    """Start and end counts per 4-hour bucket, summed across batches, upserted."""
+    """Start and end counts per 4-hour bucket, summed across batches."""
     f = _folders(out)
     trips, _ = trip_stream(read_stream(spark, records), read_stream(spark, lines))
-    counts = dm.bucket_counts(trips)
-    log = UpsertLog(f["table"], ["provider", "date", "station", "operation"])
-    q = (counts.writeStream.outputMode("update").option("checkpointLocation", f["checkpoint"])
-         .foreachBatch(log.append).trigger(availableNow=True).start())
-    return [q]
+    log = SumLog(f["table"], DEMAND_KEYS)
+    return [_start_rides(trips, f, lambda rides, i: log.append(dm.bucket_counts(rides), i))]
 
 
 def demand_result(spark: SparkSession, out: str) -> DataFrame:
-    return UpsertLog(_folders(out)["table"], ["provider", "date", "station", "operation"]).read(spark)
+    return SumLog(_folders(out)["table"], DEMAND_KEYS).read(spark)
 
 
 def start_flow_counts(spark: SparkSession, records: str, lines: str, stations: DataFrame,
                       out: str) -> list[StreamingQuery]:
-    """Arrival and spilling-departure counts per bin and station, upserted by key.
+    """Arrival and spilling-departure counts per bin and station, summed across batches.
 
-    ``stations`` is the static catalogue (provider, station_key); the stream joins
+    ``stations`` is the static catalogue (provider, station_key); each batch joins
     it with a broadcast semi join.
     """
     f = _folders(out)
     trips, _ = trip_stream(read_stream(spark, records), read_stream(spark, lines))
-    kept = trips.where(F.col("stop_time") > F.col("start_time"))
-    binned = fl.with_bins(fl.select_trips(kept, stations))
-    counts = fl.station_bins(binned)
-    log = UpsertLog(f["table"], ["provider", "index", "station_id"])
-    q = (counts.writeStream.outputMode("update").option("checkpointLocation", f["checkpoint"])
-         .foreachBatch(log.append).trigger(availableNow=True).start())
-    return [q]
+    log = SumLog(f["table"], FLOW_KEYS)
+
+    def on_rides(rides: DataFrame, batch_id: int) -> None:
+        kept = rides.where(F.col("stop_time") > F.col("start_time"))
+        log.append(fl.station_bins(fl.with_bins(fl.select_trips(kept, stations))), batch_id)
+
+    return [_start_rides(trips, f, on_rides)]
 
 
 def flow_result(spark: SparkSession, out: str) -> DataFrame:
-    return UpsertLog(_folders(out)["table"], ["provider", "index", "station_id"]).read(spark)
+    return SumLog(_folders(out)["table"], FLOW_KEYS).read(spark)
 
 
 def start_occupancy_changes(spark: SparkSession, readings: str, stations: DataFrame,

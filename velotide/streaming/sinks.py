@@ -5,14 +5,19 @@ its own (``_batch=<id>``). A replayed batch overwrites its own folder, so replay
 nothing. Reading the table keeps, for every key, the row of the latest batch that
 wrote it: an upsert by key, resolved at read time with one aggregation.
 
+``SumLog`` keeps the counts of each micro-batch by itself; reading adds them up by key, so a
+batch costs what it holds and no running total has to be kept in memory.
+
 ``GroupReplaceLog`` is the same for results recomputed per group (for example all
 bins of a station): the latest batch that wrote a group replaces all its rows.
 
-Both compact: every ``compact_every`` batches the resolved table is stored as a
+All compact: every ``compact_every`` batches the resolved table is stored as a
 snapshot (``<path>_compacted/_upto=<id>``), and reads take the latest snapshot plus
 only the batches after it, so the cost of a read follows the recent batches, not
 the length of the stream. A snapshot is written under its batch id, so a replay
 rewrites the same snapshot.
+
+``FirstLog`` stores the rows whose key no earlier batch held, and hands them on.
 """
 
 from __future__ import annotations
@@ -85,6 +90,22 @@ class UpsertLog(_BatchLog):
         return self.resolved(spark)
 
 
+class SumLog(_BatchLog):
+    def __init__(self, path: str, keys: list[str], compact_every: int = COMPACT_EVERY):
+        super().__init__(path, compact_every)
+        self.keys = keys
+
+    def resolved(self, spark: SparkSession) -> DataFrame | None:
+        log = self._entries(spark)
+        if log is None:
+            return None
+        values = [c for c in log.columns if c not in self.keys and c != "_batch"]
+        return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        return self.resolved(spark)
+
+
 class GroupReplaceLog(_BatchLog):
     def __init__(self, path: str, group: list[str], compact_every: int = COMPACT_EVERY):
         super().__init__(path, compact_every)
@@ -109,3 +130,26 @@ class GroupReplaceLog(_BatchLog):
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return self.resolved(spark)
+
+
+class FirstLog:
+    """Rows by micro-batch, each ``key`` once over all batches. Null counts as a key."""
+
+    def __init__(self, path: str, key: str):
+        self.path = path
+        self.key = key
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of ``batch`` with new keys and return them as stored.
+
+        Only the keys of earlier batches are read. A replayed batch does not meet itself.
+        """
+        # Dealt by key first, rows are sorted once rather than before and after the shuffle.
+        new = batch.repartition(self.key).dropDuplicates([self.key])
+        earlier = try_read(batch.sparkSession, self.path) if batch_id else None
+        if earlier is not None:
+            seen = earlier.where(F.col("_batch") < batch_id).select(F.col(self.key).alias("_seen"))
+            new = new.join(seen, F.col(self.key).eqNullSafe(F.col("_seen")), "left_anti")
+        stored = os.path.join(self.path, f"_batch={batch_id}")
+        new.write.mode("overwrite").parquet(stored)
+        return batch.sparkSession.read.schema(batch.schema).parquet(stored)
