@@ -33,11 +33,11 @@ BATCH_ROWS = 20_000
 class _Member(io.RawIOBase):
     """The content of one member, unpacked as it is read. ``whole`` is set at its proper end."""
 
-    def __init__(self, piece: bytes):
+    def __init__(self, piece: memoryview):
         _, flags, self._method, _, _, size, _, name, extra = _HEADER.unpack_from(piece)
         start = _HEADER.size + name
-        self.name = piece[_HEADER.size:start].decode("utf-8" if flags & _UTF8_NAME else "cp437")
-        self._rest = memoryview(piece)[start + extra:]
+        self.name = bytes(piece[_HEADER.size:start]).decode("utf-8" if flags & _UTF8_NAME else "cp437")
+        self._rest = piece[start + extra:]
         self._known = not flags & _SIZE_FOLLOWS and size != _LARGE
         self.whole = self._known and len(self._rest) >= size
         if self._known:
@@ -74,8 +74,9 @@ class _Member(io.RawIOBase):
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Member]]:
     for batch in batches:
         for path, piece in zip(batch.column(0), batch.column(1)):
-            if len(piece.as_buffer()) > _HEADER.size:
-                yield path.as_py(), _Member(piece.as_py())
+            content = memoryview(piece.as_buffer())
+            if len(content) > _HEADER.size:
+                yield path.as_py(), _Member(content)
 
 
 def _cut_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
