@@ -123,6 +123,19 @@ def test_passages_beside_a_common_phrase(spark):
     assert found == {frozenset((i, i + 1000)) for i in range(60)}
 
 
+def test_all_that_share_a_passage_are_one_class(spark):
+    """Different texts around the same passage belong together, also those without a pair."""
+    rng = random.Random(13)
+    shared = [_words(rng, 60) for _ in range(2)]
+    rows = [(i, " ".join(_words(rng, 30) + shared[i % 2] + _words(rng, 30))) for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {}
+    for r in passage_dedup.near_duplicate_passages(frame).collect():
+        for i in (r.doc_id, r.other_id):
+            classes.setdefault(i, set()).add(r.class_id)
+    assert classes == {i: {i % 2} for i in range(40)}
+
+
 def test_edited_passages(spark):
     """Fifty words with one changed in the middle, a similarity of 0.8, are nearly always found."""
     rng = random.Random(12)
