@@ -74,7 +74,7 @@ class _Member(io.RawIOBase):
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Member]]:
     for batch in batches:
         for path, piece in zip(batch.column(0), batch.column(1)):
-            content = memoryview(piece.as_buffer())
+            content = memoryview(piece.as_buffer()).cast("B")
             if len(content) > _HEADER.size:
                 yield path.as_py(), _Member(content)
 
